@@ -30,10 +30,12 @@ _DEFAULTS = {
 
 def build_session(master: str = "local[*]", app: str = "tesserae",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings every job relies on."""
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(_DEFAULTS)
+    settings["spark.driver.memory"] = driver_memory
+    settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
@@ -94,3 +96,16 @@ def ensure_dir(path: str) -> str:
     if is_local_path(path):
         os.makedirs(local_dir(path), exist_ok=True)
     return path
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Pandas UDFs defined in this package then run on executors that do not have the
+    package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
