@@ -38,7 +38,9 @@ def stage_activity_log(spark: SparkSession, root: str, path: str | None = None)
     """Stage the whole log as a typed copy, repeats kept, written partitioned by load date."""
     target = path or f"{work_dir(spark)}/staging/staging_events_full"
     staged = stage_events(load_log(spark, root))
-    staged.write.mode("overwrite").partitionBy("load_date").parquet(target)
+    # A full refresh replaces every day, including days the new input no longer has.
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("load_date").parquet(target))
     return spark.read.schema(STAGING_EVENTS).parquet(target).select(*STAGING_EVENTS.names)
 
 
