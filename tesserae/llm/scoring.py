@@ -1,8 +1,8 @@
 """Language-model scores of documents by prediction by partial matching.
 
 A text is a sequence of words closed by an end mark. The model spells each word byte by
-byte from the bytes before it: a trie of byte contexts, counted over all training text,
-gives the chance of the next byte. If a context has not seen that byte, the model pays
+byte from the bytes before it: a trie of byte contexts, counted over all different words
+of the training texts, gives the chance of the next byte. If a context has not seen that byte, the model pays
 for an escape, excludes the bytes that the context would have predicted, and asks the
 next shorter context. The longest context of all is the whole word: words seen in
 training also have a chance of their own, and spelling is the escape from it.
@@ -10,7 +10,7 @@ training also have a chance of their own, and spelling is the escape from it.
 A word costs the same wherever it stands, so each different word is scored once and the
 scores are joined to the documents. Two tables go to every task, and both are bounded
 whatever the corpus: trie nodes, and words, that make up at least one in ``SHARES`` of
-all bytes or words. There can be no more than ``SHARES`` of them at any depth. Bytes of
+all counted. There can be no more than ``SHARES`` of them at any depth. Bytes of
 rarer contexts count towards escapes; rarer words, none of which is a hot key, are joined
 by a shuffle.
 """
@@ -73,7 +73,9 @@ def count_words(df: DataFrame, text: str, trained: Column) -> DataFrame:
 
 
 def count_contexts(words: DataFrame) -> DataFrame:
-    """Rows (node, n): how often each string of up to ``CONTEXT_BYTES`` + 1 bytes occurs within words.
+    """Rows (node, n): how often each string of up to ``CONTEXT_BYTES`` + 1 bytes occurs within different words.
+
+    Repeats of a word don't count: spelling is for words not seen before, which resemble rare ones.
 
     A node is packed into one integer: its length in the top byte, its bytes below.
     """
@@ -84,15 +86,13 @@ def count_contexts(words: DataFrame) -> DataFrame:
                 continue
             lengths = np.array([len(s) for s in spellings])
             codes = np.frombuffer(b"".join(spellings), np.uint8).astype(np.int64)
-            weight = np.repeat(batch.column(1).to_numpy(), lengths)
             place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             packed = np.zeros(len(codes), np.int64)
             for size in range(1, CONTEXT_BYTES + 2):
                 # The string of ``size`` bytes that ends at each place.
                 packed[size - 1:] += codes[:len(codes) - size + 1] << (8 * (size - 1))
                 own = (place >= 1) & (place >= size - 1)
-                nodes, at = np.unique(packed[own], return_inverse=True)
-                counts = np.bincount(at, weights=weight[own], minlength=len(nodes)).astype(np.int64)
+                nodes, counts = np.unique(packed[own], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(nodes + (size << 56)), pa.array(counts)], ["node", "n"])
 
     return words.mapInArrow(run, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
@@ -142,7 +142,7 @@ class ContextTrie:
 
 def word_scores(words: DataFrame) -> tuple[DataFrame, int, int]:
     """Add each word's score to the table of ``count_words``; also all and different training words."""
-    symbols = F.col("c") * F.when(F.col("word") == END.decode(), 1).otherwise(F.octet_length("word") + 1)
+    symbols = F.when(F.col("c") > 0, F.octet_length("word") + 1)
     total, different, size = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0),
                                        F.coalesce(F.sum(symbols), F.lit(0))).first()
     # At most SHARES nodes of each length reach this count.
@@ -150,7 +150,7 @@ def word_scores(words: DataFrame) -> tuple[DataFrame, int, int]:
     nodes, counts = trie["node"].to_numpy(np.int64), trie["n"].to_numpy(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ContextTrie(nodes, counts, total, size)
+        model = ContextTrie(nodes, counts, different, size)
         for batch in batches:
             scores = []
             for word, c in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
