@@ -63,7 +63,7 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     same = lambda x, i: F.coalesce(F.get("__windows", i)["h"] == x["h"], F.lit(False))
     df = df.withColumn("__repeats", F.transform(
         F.filter("__windows", lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["at"]))
-    covered = F.concat(*[F.transform("__repeats", lambda p, k=k: p + F.lit(k)) for k in range(WINDOW)])
+    covered = F.flatten(F.transform("__repeats", lambda at: F.array(*[at + F.lit(k) for k in range(WINDOW)])))
     words_covered = F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0))
     return (df.withColumn("n_repeat_words", words_covered.cast("long"))
             .drop("__windows", "__repeats"))

@@ -37,6 +37,7 @@ HEADER_WORDS = frozenset("header masthead topbar".split())
 ARTICLE = frozenset(("article", "main"))
 REGION = frozenset("article main section div td body".split())
 _WORD = re.compile(r"[a-z]+")
+_CUT_OFF = re.compile(r"<[/!?a-zA-Z][^>]*")
 SIGMA = 1.0
 
 
@@ -104,6 +105,8 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     for at in range(0, len(html or ""), _STEP):
         parser.feed(html[at:at + _STEP])
+    if _CUT_OFF.fullmatch(parser.rawdata):
+        parser.rawdata = ""  # the page ends within a tag
     parser.close()
     parser._end_line()
     lines = [x for x in parser.lines if x[3]] or parser.lines
