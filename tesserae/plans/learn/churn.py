@@ -28,7 +28,7 @@ def churn_features(log: DataFrame) -> DataFrame:
                       "registration").where(F.col("user_id").isNotNull())
     labels = rows.groupBy("user_id").agg(F.max(F.col("page") == F.lit(CHURN_PAGE)).alias("churned"))
     active = rows.where(~F.col("page").isin(*OUTCOME_PAGES))
-    log_end = rows.agg(F.max("ts").alias("log_end"))
+    log_end = active.agg(F.max("ts").alias("log_end"))
     counts = [F.count_if(F.col("page") == F.lit(p)).alias(f"n_{i}") for i, p in enumerate(ACTIVITY_PAGES)]
     per_user = active.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("sessionId").alias("sessions"),

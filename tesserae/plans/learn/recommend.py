@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesserae.plans.music.common import load_catalog, load_log
 from tesserae.plans.music.star import songplays_matched
+from tesserae.session import work_dir
 
 TOP_K = 10
 
@@ -30,9 +33,11 @@ def dense_index(values: DataFrame, column: str, name: str) -> DataFrame:
 def recommendations(log: DataFrame, catalog: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k best-scored songs per listener among songs they have not played.
 
-    Each listener gets k plus as many candidates as the most songs any listener has
-    played, so removing already-played songs always leaves k when enough songs exist.
+    Listeners are grouped by how many songs they played, in powers of two, and each group
+    gets k plus that many candidates. Removing the songs already played thus leaves k when
+    enough songs exist, and a heavy listener enlarges nobody else's list.
     """
+    work_dir(log.sparkSession)
     plays = (songplays_matched(log, catalog).where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
              .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("plays"))).checkpoint()
     songs = dense_index(plays, "song_id", "item").checkpoint()
@@ -40,8 +45,12 @@ def recommendations(log: DataFrame, catalog: DataFrame, k: int = TOP_K) -> DataF
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=16,
               maxIter=10, regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=7)
     model = als.fit(ratings)
-    most_played = plays.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    candidates = (model.recommendForAllUsers(k + int(most_played))
+    played = plays.groupBy("user_id").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("size")).checkpoint()
+    sizes = sorted(r[0] for r in played.select("size").distinct().collect())
+    lists = [model.recommendForUserSubset(played.where(F.col("size") == size), k + 2 ** size) for size in sizes]
+    if not lists:
+        return log.sparkSession.createDataFrame([], "user_id int, song_id string, rank int, score double")
+    candidates = (reduce(DataFrame.unionByName, lists)
                   .select("user_id", F.explode("recommendations").alias("r"))
                   .select("user_id", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
     unplayed = candidates.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")

@@ -107,7 +107,7 @@ def user_daily_listening(spark: SparkSession, root: str) -> DataFrame:
                         "length", "song", "artist")
             .where(F.col("user_id").isNotNull())
             .groupBy("user_id", "event_date")
-            .agg(F.count(F.lit(1)).alias("plays"), F.sum("length").alias("listen_seconds"),
+            .agg(F.count(F.lit(1)).alias("plays"), F.sum(F.coalesce("length", F.lit(0.0))).alias("listen_seconds"),
                  F.count_distinct("song", "artist").alias("distinct_songs")))
 
 

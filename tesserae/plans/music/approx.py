@@ -33,7 +33,7 @@ def approx_distinct_listeners(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_users_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated daily active users per event day."""
     rows = load_log(spark, root).select(event_date("ts").alias("event_date"), user_id().alias("uid"))
-    return (rows.where(F.col("uid").isNotNull()).groupBy("event_date")
+    return (rows.groupBy("event_date")  # sketches skip NULLs: a day without a known user counts 0
             .agg(F.approx_count_distinct("uid", DAILY_USERS_RSD).cast("double").alias("users_est")))
 
 

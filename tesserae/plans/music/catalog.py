@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.plans.music.common import (
@@ -40,7 +40,8 @@ def never_played(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def unmatched(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    counted = once_per_position(plays(log))
+    counted = once_per_position(plays(log).select(
+        "sessionId", "itemInSession", "file_date", "userId", "song", "artist"))
     known = catalog.select("title", "artist_name").distinct()
     missing = counted.join(known, (counted.song == known.title) & (counted.artist == known.artist_name),
                            "left_anti")
@@ -62,3 +63,22 @@ def songs_never_played(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
     """Plays the catalogue does not know, per (song, artist), most played first."""
     return unmatched(load_log(spark, root), load_catalog(spark, root))
+
+
+def _plain(text: Column) -> Column:
+    """Lower case, without white space at the ends, inner runs of it as one blank."""
+    return F.btrim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+
+
+def repair_catalog_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Plays without an exact catalogue match, with the song they mean if case and blanks are ignored.
+
+    A song id is given only when exactly one fits.
+    """
+    missing = unmatched(load_log(spark, root), load_catalog(spark, root)).where(
+        F.col("song").isNotNull() & F.col("artist").isNotNull()).select("song", "artist", "plays")
+    ids = (load_catalog(spark, root).groupBy(_plain(F.col("title")).alias("t"), _plain(F.col("artist_name")).alias("a"))
+           .agg(F.count_distinct("song_id").alias("candidates"), F.min("song_id").alias("only")))
+    return (missing.join(ids, (_plain(F.col("song")) == F.col("t")) & (_plain(F.col("artist")) == F.col("a")), "left")
+            .select("song", "artist", "plays", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+                    F.when(F.col("candidates") == 1, F.col("only")).alias("song_id")))

@@ -45,19 +45,6 @@ def hour_bucket() -> Column:
     return F.floor(F.col("ts") / F.lit(HOUR_MS))
 
 
-def first_copies(log: DataFrame) -> DataFrame:
-    """One row per (sessionId, itemInSession): the copy from the earliest file_date.
-
-    Copies that share a file_date are identical, so the choice among them is free. A
-    min over a struct led by file_date is combined partially before the shuffle.
-    """
-    rest = [c for c in log.columns if c not in ("sessionId", "itemInSession", "file_date")]
-    first = (log.groupBy("sessionId", "itemInSession")
-             .agg(F.min(F.struct("file_date", *rest)).alias("r")))
-    return first.select(*[F.col(f"r.{c}").alias(c) if c not in ("sessionId", "itemInSession")
-                          else F.col(c) for c in log.columns])
-
-
 def catalog_typed(catalog: DataFrame) -> DataFrame:
     """The catalogue against its fixed staging schema."""
     types = {f.name: f.dataType for f in STAGING_SONGS.fields}

@@ -4,7 +4,7 @@ One table per access pattern, each holding one row per key with the last write
 winning: plays by (session, item), plays by (user, session, item) and listeners by
 (song, user). Tables are range-partitioned on their partition key and sorted by the
 clustering key, so a lookup reads few files and row groups (Parquet min/max
-statistics), with no directory per key.
+statistics), with no directory per key. A key with very many rows spans several files.
 """
 
 from __future__ import annotations
@@ -59,7 +59,8 @@ def _write_table(df: DataFrame, name: str, partition_key: list[str], clustering:
                  path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     target = path or scratch_path(spark, name)
-    (df.repartitionByRange(*[F.col(c) for c in partition_key])
+    # Ranges include the clustering key, so one very active user fills several files.
+    (df.repartitionByRange(*partition_key, *clustering)
      .sortWithinPartitions(*partition_key, *clustering)
      .write.parquet(target))
     return spark.read.schema(df.schema).parquet(target)
@@ -119,13 +120,12 @@ def lookup_song_listeners(spark: SparkSession, root: str, title: str | None = No
     """
     log = load_log(spark, root)
     rows = listening_extract(log)
-    table = song_listeners_table(rows)
     if title is None:
         chosen = (rows.where(is_play()).groupBy("song").agg(F.count(F.lit(1)).alias("n"))
                   .orderBy(F.col("n").desc(), F.col("song").asc()).limit(1).select("song"))
     else:
         chosen = spark.range(1).select(F.lit(title).alias("song"))
-    return table.join(chosen, "song").select("user_id", "first_name", "last_name")
+    return song_listeners_table(rows.join(chosen, "song", "left_semi")).select("user_id", "first_name", "last_name")
 
 
 def build_listening_histories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

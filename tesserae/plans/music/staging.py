@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tesserae.functions import epoch_ms_to_timestamp, whole_number
 from tesserae.plans.music.common import load_log
-from tesserae.schemas import STAGED_LOG_NAMES, STAGING_EVENTS
-from tesserae.session import work_dir
+from tesserae.schemas import ACTIVITY_LOG, STAGED_LOG_NAMES, STAGING_EVENTS
+from tesserae.session import scratch_path
 from tesserae.sinks.tables import overwrite_partitions
 
 
@@ -34,9 +34,17 @@ def stage_events(log: DataFrame) -> DataFrame:
     return log.select(*columns)
 
 
+def staged_log(staged: DataFrame) -> DataFrame:
+    """A staged table under the raw log's column names and types, as the star schema reads it."""
+    raw = {name.lower(): name for name in ACTIVITY_LOG.names}
+    columns = {column: F.col(column) for column in STAGED_LOG_NAMES.values()}
+    columns |= {"ts": F.unix_millis("ts"), "user_id": F.col("user_id").cast("string")}
+    return staged.select(*[columns[column].alias(raw[name]) for name, column in STAGED_LOG_NAMES.items()])
+
+
 def stage_activity_log(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Stage the whole log as a typed copy, repeats kept, written partitioned by load date."""
-    target = path or f"{work_dir(spark)}/staging/staging_events_full"
+    target = path or scratch_path(spark, "staging_events_full")
     staged = stage_events(load_log(spark, root))
     # A full refresh replaces every day, including days the new input no longer has.
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -47,10 +55,11 @@ def stage_activity_log(spark: SparkSession, root: str, path: str | None = None)
 def stage_log_day(spark: SparkSession, root: str, day: str | None = None, path: str | None = None) -> DataFrame:
     """Stage one day's file into its own partition, replacing only that day.
 
-    ``day`` defaults to the latest file date. Rerunning a day gives the same partition
-    and leaves other days untouched (dynamic partition overwrite).
+    ``day`` defaults to the latest file date. ``path`` names the staging table to keep from
+    run to run; rerunning a day gives the same partition and leaves other days untouched.
+    Without it the day is staged in a table of its own.
     """
-    target = path or f"{work_dir(spark)}/staging/staging_events_daily"
+    target = path or scratch_path(spark, "staging_events_daily")
     log = load_log(spark, root)
     if day is None:
         chosen = log.agg(F.max("file_date").alias("file_date"))

@@ -10,6 +10,7 @@ from tesserae.operators.relational import describe_columns, drop_columns, drop_i
 from tesserae.plans.output import write_and_read
 from tesserae.quality.checks import check_min_rows as min_rows_check, raise_on_failure
 from tesserae.schemas import MATCH_DETAIL_COLUMNS
+from tesserae.session import scratch_path
 from tesserae.sources import read_table
 
 PLAYER_COLUMNS = ("playerId", "firstName", "lastName", "hand", "bornDate", "country")
@@ -242,8 +243,9 @@ def build_tennis_model(spark: SparkSession, root: str, n: int = 1, country: str
     """Load, profile, clean and model the tennis data, check it, and answer the country queries.
 
     Returns the match fact. The profiles, type report, quality result and query answers
-    are written next to the model tables when ``out`` is given.
+    are written next to the model tables under ``out``, by default a fresh folder.
     """
+    out = out or scratch_path(spark, "tennis_model")
     matches, players, rankings = load_matches(spark, root), load_players(spark, root), load_rankings(spark, root)
     raw = {"tennis_players": players, "tennis_rankings": rankings, "tennis_matches": matches}
     tables = model_tables(spark, root)
@@ -254,12 +256,11 @@ def build_tennis_model(spark: SparkSession, root: str, n: int = 1, country: str
     types = column_type_fit(spark, root)
     wins = wins_by_country(spark, root, country)
     wins_ranked = wins_with_rankings(spark, root, country)
-    if out:
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
-        before.write.mode("overwrite").parquet(f"{out}/profile_before")
-        after.write.mode("overwrite").parquet(f"{out}/profile_after")
-        types.write.mode("overwrite").parquet(f"{out}/column_types")
-        wins.write.mode("overwrite").parquet(f"{out}/wins_by_country")
-        wins_ranked.write.mode("overwrite").parquet(f"{out}/wins_with_rankings")
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    before.write.mode("overwrite").parquet(f"{out}/profile_before")
+    after.write.mode("overwrite").parquet(f"{out}/profile_after")
+    types.write.mode("overwrite").parquet(f"{out}/column_types")
+    wins.write.mode("overwrite").parquet(f"{out}/wins_by_country")
+    wins_ranked.write.mode("overwrite").parquet(f"{out}/wins_with_rankings")
     return tables["fact_matches"]

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.plans.music.common import load_catalog, load_log
 from tesserae.plans.music.star import artists_dimension, songplays_all, songs_dimension, time_from_fact, users_from_plays
+from tesserae.plans.tennis.model import dim_players, dim_rankings, fact_matches
 from tesserae.quality.checks import (
+    check_foreign_key,
     check_max_length,
     check_non_empty,
     check_not_null,
@@ -65,6 +69,20 @@ def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """References of the facts and the rankings that their dimension does not hold, per column."""
+    log, catalog = load_log(spark, root), load_catalog(spark, root)
+    plays, players = songplays_all(log, catalog), dim_players(spark, root)
+    matches, rankings = fact_matches(spark, root), dim_rankings(spark, root)
+    return reduce(DataFrame.unionByName, [
+        check_foreign_key(plays, users_from_plays(log), "user_id", "user_id", "songplays"),
+        check_foreign_key(plays, songs_dimension(catalog), "song_id", "song_id", "songplays"),
+        check_foreign_key(plays, artists_dimension(catalog), "artist_id", "artist_id", "songplays"),
+        check_foreign_key(matches, players, "winner_id", "playerId", "fact_matches"),
+        check_foreign_key(matches, players, "loser_id", "playerId", "fact_matches"),
+        check_foreign_key(rankings, players, "player", "playerId", "dim_rankings")])
+
+
 def max_length_violations(spark: SparkSession, root: str) -> DataFrame:
     """Staged text values longer than the declared width of 256 characters."""
     log = check_max_length(load_log(spark, root), "activity_log", {c: TEXT_WIDTH for c in LOG_TEXT_COLUMNS})

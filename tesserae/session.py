@@ -11,7 +11,6 @@ local test run, a folder of our own is created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,6 +68,8 @@ def work_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a per-application folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     base = tempfile.mkdtemp(prefix="tesserae-")
     sc.setCheckpointDir(base)
     return base
@@ -92,12 +93,6 @@ def local_dir(path: str) -> str:
     return path
 
 
-def ensure_dir(path: str) -> str:
-    if is_local_path(path):
-        os.makedirs(local_dir(path), exist_ok=True)
-    return path
-
-
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 

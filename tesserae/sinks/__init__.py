@@ -2,19 +2,17 @@
 
 from tesserae.sinks.files import sink_csv_quoted, sink_parquet, sink_parquet_partitioned
 from tesserae.sinks.tables import (
-    build_query_table,
     load_dimension,
     load_fact,
     overwrite_partitions,
     reset_tables,
     sql_over_views,
-    stage_daily_append,
     stage_full_refresh,
     upsert_by_key,
 )
 
 __all__ = [
-    "sink_csv_quoted", "sink_parquet", "sink_parquet_partitioned", "build_query_table",
+    "sink_csv_quoted", "sink_parquet", "sink_parquet_partitioned",
     "load_dimension", "load_fact", "overwrite_partitions", "reset_tables", "sql_over_views",
-    "stage_daily_append", "stage_full_refresh", "upsert_by_key",
+    "stage_full_refresh", "upsert_by_key",
 ]

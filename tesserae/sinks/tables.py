@@ -1,4 +1,4 @@
-"""Warehouse tables and keyed query tables.
+"""Warehouse tables and keyed upserts.
 
 Tables live in a catalog database as Parquet tables. Loads never overwrite a table
 that the same plan reads: such an input is cut off first with a reliable checkpoint
@@ -7,9 +7,9 @@ to the shared folder, so an overwrite cannot read what it is deleting.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.schemas import TableSpec
@@ -59,26 +59,16 @@ def _conform(df: DataFrame, spec: TableSpec, columns: Sequence[str] | None = Non
 def stage_full_refresh(df: DataFrame, database: str, spec: TableSpec) -> str:
     """Empty a staging table and reload it with the whole source."""
     name = qualified(database, spec.name)
-    _conform(df, spec).write.mode("overwrite").insertInto(name, overwrite=True)
-    return name
-
-
-def stage_daily_append(df: DataFrame, database: str, spec: TableSpec) -> str:
-    """Replace only the partitions present in ``df`` (one day's file), keeping the others.
-
-    Requires ``partitionOverwriteMode=dynamic``; rerunning a day replaces that day.
-    """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    name = qualified(database, spec.name)
-    _conform(df, spec).write.insertInto(name, overwrite=True)
+    # Emptied first: an overwrite may replace only the partitions that the new rows touch.
+    df.sparkSession.sql(f"TRUNCATE TABLE {name}")
+    _conform(df, spec).write.insertInto(name)
     return name
 
 
 def overwrite_partitions(df: DataFrame, path: str, columns: Sequence[str]) -> str:
     """Replace the partitions of a Parquet dataset that ``df`` holds rows for."""
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(*columns).parquet(path)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
     return path
 
 
@@ -96,6 +86,7 @@ def load_fact(df: DataFrame, database: str, spec: TableSpec,
         loaded = spark.table(name).select(*spec.key).where(
             F.coalesce(*[F.col(k).isNotNull() for k in spec.key]))
         # Cut the lineage to the target so the append does not read what it writes.
+        work_dir(spark)
         rows = rows.join(loaded.distinct(), list(spec.key), "left_anti").checkpoint()
     rows.write.insertInto(name)
     return rows
@@ -129,37 +120,3 @@ def upsert_by_key(current: DataFrame | None, updates: DataFrame, key: Sequence[s
                        *[F.col(c) for c in payload])
     latest = rows.groupBy(*key).agg(F.max(ordered).alias("__latest"))
     return latest.select(*key, *[F.col(f"__latest.{c}").alias(c) for c in payload])
-
-
-def build_query_table(df: DataFrame, path: str, partition_key: Sequence[str],
-                      clustering: Sequence[str], columns: Sequence[str],
-                      order: Sequence[Column | str], mode: str = "overwrite") -> str:
-    """Materialise one query table per access pattern.
-
-    One row per (partition key, clustering key), the last write by ``order`` winning;
-    range-partitioned on the partition key and sorted by the clustering key inside each
-    file, so a lookup of one partition key reads few files and row groups.
-    """
-    key = list(partition_key) + list(clustering)
-    table = upsert_by_key(None, df.select(*columns, *[o for o in order if isinstance(o, str) and o not in columns]),
-                          key, order).select(*columns)
-    (table.repartitionByRange(*partition_key)
-     .sortWithinPartitions(*partition_key, *clustering)
-     .write.mode(mode).parquet(path))
-    return path
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint to the shared folder."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep one row per key: the row with the largest ``order`` (ties: any)."""
-    w = Window.partitionBy(*key).orderBy(*[o.desc() for o in order])
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-
-
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.select(*[F.col(a).alias(b) for a, b in mapping.items()])

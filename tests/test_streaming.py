@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from tesserae.plans.music.star import songplays_all
 from tesserae.schemas import ACTIVITY_LOG, SONG_CATALOG
 from tesserae.streaming import jobs
@@ -81,3 +83,31 @@ def test_hourly_counts_equal_batch(spark, tmp_path):
         spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")).collect()}
     assert got == {dt.datetime(2021, 3, 1, 0): (3, 1), dt.datetime(2021, 3, 2, 0): (1, 1),
                    dt.datetime(2021, 3, 3, 0): (1, 1)}
+
+
+def test_rows_of_a_split_day_may_be_four_days_late(spark, tmp_path):
+    # Made-up delivery: day 5 arrives in three files, the last of which holds a play of day 1.
+    folder = tmp_path / "landing" / "file_date=2021-03-05"
+    folder.mkdir(parents=True)
+    day = START + 4 * DAY_MS
+    for n, row in enumerate([event(5, 0, 9, day + 10), event(5, 1, 9, day + DAY_MS - 10), event(5, 2, 9, START + 5)]):
+        path = folder / f"part-{n}.json"
+        path.write_text(json.dumps(row) + "\n")
+        os.utime(path, (1_600_000_000 + 60 * n,) * 2)
+    hours = jobs.stream_hourly_play_counts(spark, str(tmp_path / "landing"), str(tmp_path / "h"), str(tmp_path / "hc"))
+    assert sum(r.plays for r in hours.collect()) == 3
+    unique = jobs.stream_dedup_events(spark, str(tmp_path / "landing"), str(tmp_path / "d"), str(tmp_path / "dc"))
+    assert unique.count() == 3
+
+
+def test_level_upsert_fails_when_the_last_version_is_unreadable(spark, tmp_path):
+    run = lambda: jobs.stream_user_level_upsert(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    land(tmp_path / "landing", ["2021-03-01"])
+    assert run().count() == 1
+    for path in (tmp_path / "out").glob("version=*/part-*"):
+        path.write_bytes(b"damaged for the test")
+    for path in (tmp_path / "out").glob("version=*/.part-*"):
+        path.unlink()
+    land(tmp_path / "landing", ["2021-03-02"])
+    with pytest.raises(Exception):
+        run()
