@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesserae.session import ship_by_value
+from tesserae.llm.workers import prepare_workers
 from tesserae.sources.tables import read_table
 
 # Texts are encoded in pieces of about this many characters, cut where no token can cross.
@@ -79,7 +79,7 @@ def encode(df: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "i
     Strings that look like special tokens are ordinary text. A null or empty text has no
     tokens. Columns of the same names are replaced.
     """
-    ship_by_value(__name__)
+    prepare_workers(df.sparkSession, __name__)
     definition = tokenizer_definition(tokens)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -113,7 +113,7 @@ def encode(df: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "i
 
 def decode(df: DataFrame, tokens: list[bytes], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that the ids stand for, as ``binary``; null ids give null."""
-    ship_by_value(__name__)
+    prepare_workers(df.sparkSession, __name__)
     names = byte_characters()
     written = ["".join(names[b] for b in token) for token in tokens]
 

@@ -20,8 +20,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tesserae.llm.workers import prepare_workers
 from tesserae.plans.output import write_and_read
-from tesserae.session import ship_by_value
 from tesserae.sources.tables import read_table
 
 DIMENSIONS = 2048
@@ -104,7 +104,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
     Rows with a null language or no letter are left out. Without any language the result
     is None.
     """
-    ship_by_value(__name__)
+    prepare_workers(labelled.sparkSession, __name__)
     labelled = labelled.where(F.col(language).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(language).count().collect()}
     if not sizes:
@@ -139,7 +139,7 @@ def identify(df: DataFrame, model: LanguageModel | None, text: str = "text", lan
     Texts that are null or hold no letter, and all texts without a model, are ``und``
     with score 0. Columns of the same names are replaced.
     """
-    ship_by_value(__name__)
+    prepare_workers(df.sparkSession, __name__)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

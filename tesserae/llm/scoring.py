@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.llm.language import held_out
+from tesserae.llm.workers import prepare_workers
 from tesserae.plans.output import write_and_read
-from tesserae.session import ship_by_value
 from tesserae.sources.tables import read_table
 
 CONTEXT_BYTES = 5
@@ -38,6 +38,8 @@ FOLDS = 7
 END = b"\n"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _MEMO = 1 << 19
+# A task passes its word counts on whenever it holds this many different words.
+DIFFERENT_WORDS = 300_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -57,16 +59,22 @@ def _strings(words: list[bytes]) -> pa.Array:
 def count_words(df: DataFrame, text: str, trained: Column) -> DataFrame:
     """Every different word with ``c``, how often the training texts hold it (possibly never)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, others = Counter(), set()
+
+        def taken() -> pa.RecordBatch:
+            words = [*counts, *(others - counts.keys())]
+            found = np.zeros(len(words), np.int64)
+            found[:len(counts)] = list(counts.values())
+            counts.clear()
+            others.clear()
+            return pa.RecordBatch.from_arrays([_strings(words), pa.array(found)], ["word", "n"])
+
         for batch in batches:
-            for at in range(0, len(batch), 5000):
-                rows = batch.slice(at, 5000)
-                counts, others = Counter(), set()
-                for text_, use in zip(rows.column(0), rows.column(1).to_pylist()):
-                    (counts if use else others).update(tokens(text_.as_py()))
-                words = [*counts, *(others - counts.keys())]
-                found = np.zeros(len(words), np.int64)
-                found[:len(counts)] = list(counts.values())
-                yield pa.RecordBatch.from_arrays([_strings(words), pa.array(found)], ["word", "n"])
+            for text_, use in zip(batch.column(0), batch.column(1).to_pylist()):
+                (counts if use else others).update(tokens(text_.as_py()))
+                if len(counts) + len(others) > DIFFERENT_WORDS:
+                    yield taken()
+        yield taken()
 
     parts = df.select(F.col(text), trained.alias("__trained")).mapInArrow(run, "word string, n long")
     return parts.groupBy("word").agg(F.sum("n").alias("c"))
@@ -170,7 +178,7 @@ def score_texts(df: DataFrame, trained: Column, key: str = "doc_id", text: str =
     scored. Rows that repeat a key are scored as one text. Without training rows every
     byte is equally likely.
     """
-    ship_by_value(__name__)
+    prepare_workers(df.sparkSession, __name__)
     words = write_and_read(count_words(df, text, trained), "word_counts")
     scored, total, different = word_scores(words)
     scored = write_and_read(scored, "word_scores")

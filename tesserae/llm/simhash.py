@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.llm.components import connected_components
+from tesserae.llm.workers import prepare_workers
 from tesserae.plans.output import write_and_read
-from tesserae.session import ship_by_value
 from tesserae.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -54,7 +54,7 @@ def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
 
 def with_fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint", width: int = SHINGLE_WORDS) -> DataFrame:
     """Add the fingerprint as a signed 64-bit integer."""
-    ship_by_value(__name__)
+    prepare_workers(df.sparkSession, __name__)
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t.as_py(), width) for t in texts], np.uint64).view(np.int64))
@@ -176,7 +176,7 @@ def fingerprint_links(fingerprints: DataFrame, name: str = "fingerprint", distan
 
     The links span each connected set; not every close pair is listed.
     """
-    ship_by_value(__name__)
+    prepare_workers(fingerprints.sparkSession, __name__)
     block = 64 // (distance + 1)
     turned = fingerprints.select(F.explode(F.array(*[
         F.struct(F.lit(k * block).alias("turn"), _rotated(F.col(name), k * block).alias("code"))

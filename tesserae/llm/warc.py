@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tesserae.llm.workers import prepare_workers
 from tesserae.plans.output import write_and_read
-from tesserae.session import scratch_path, ship_by_value
+from tesserae.session import scratch_path
 from tesserae.sources.tables import read_table
 
 CHUNK = 1 << 20
@@ -75,7 +76,7 @@ def write_archives(df: DataFrame, folder: str, key: str, payload: str, uri: str
     at least ``MIN_REVISIT`` bytes the smallest key is the response and the others are
     revisits. Repeated keys give one record per row.
     """
-    ship_by_value(__name__)
+    prepare_workers(df.sparkSession, __name__)
     body = F.coalesce(F.col(payload), F.lit(b""))
     records = df.select(F.col(key).alias("__key"), body.alias("body"), F.sha2(body, 256).alias("digest"),
                         F.octet_length(body).cast("long").alias("payload_bytes"),
@@ -177,7 +178,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
     ``last`` marks the row where they cover all of it. With ``payloads`` off, chunks are
     checked but not returned.
     """
-    ship_by_value(__name__)
+    prepare_workers(archives.sparkSession, __name__)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = _filesystem(folder)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesserae.session import ship_by_value
+from tesserae.llm.workers import prepare_workers
 from tesserae.sources.tables import read_table
 
 _STEP = 1 << 16
@@ -119,7 +119,7 @@ def main_text(html: str | None) -> str:
 
 def extract_text(df: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """Add the main text of every whole page; a null or empty page gives an empty text."""
-    ship_by_value(__name__)
+    prepare_workers(df.sparkSession, __name__)
 
     def run(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py()) for page in pages], pa.string())
