@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesserae.functions import event_date
 from tesserae.functions.sql import register_calendar_functions
 from tesserae.plans.music.activity import once_per_position
 from tesserae.plans.music.common import load_log, plays, user_id
+from tesserae.plans.output import write_and_read
 from tesserae.sinks.tables import sql_over_views
 
 LISTENING_CUBE = """
@@ -40,3 +41,26 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return weekly.join(size, "cohort_week").select(
         "cohort_week", "weeks_later", "cohort_users", "active_users",
         (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def similar_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every artist, the ``k`` artists most often heard in the same sessions.
+
+    Similarity is the share of sessions holding both artists among those holding either.
+    Re-sent events count once, as first delivered.
+    """
+    events = once_per_position(load_log(spark, root).select("sessionId", "itemInSession", "file_date", "page", "artist"))
+    held = plays(events).where(F.col("artist").isNotNull()).select("sessionId", "artist").distinct()
+    held = write_and_read(held, "session_artists")
+    sessions = held.groupBy("artist").agg(F.count(F.lit(1)).alias("sessions"))
+    x, y = held.alias("x"), held.alias("y")
+    shared = (x.join(y, (F.col("x.sessionId") == F.col("y.sessionId")) & (F.col("x.artist") < F.col("y.artist")))
+              .groupBy(F.col("x.artist").alias("a"), F.col("y.artist").alias("b")).agg(F.count(F.lit(1)).alias("shared_sessions")))
+    either = F.col("sessions_a") + F.col("sessions_b") - F.col("shared_sessions")
+    scored = (shared.join(sessions.toDF("a", "sessions_a"), "a").join(sessions.toDF("b", "sessions_b"), "b")
+              .withColumn("similarity", F.col("shared_sessions") / either))
+    both = F.array(F.struct(F.col("a").alias("artist"), F.col("b").alias("similar_artist")),
+                   F.struct(F.col("b").alias("artist"), F.col("a").alias("similar_artist")))
+    best = Window.partitionBy("artist").orderBy(F.desc("similarity"), F.desc("shared_sessions"), "similar_artist")
+    return (scored.select(F.inline(both), "shared_sessions", "similarity").withColumn("place", F.row_number().over(best))
+            .where(F.col("place") <= k).drop("place"))

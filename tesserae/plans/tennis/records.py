@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesserae.operators.ordered import carry_forward
-from tesserae.plans.tennis.model import counted_matches, distinct_matches, load_matches, load_rankings
+from tesserae.plans.tennis.model import counted_matches, distinct_matches, load_matches, load_players, load_rankings
 
 
 def _sides(matches: DataFrame, *extra: str) -> DataFrame:
@@ -181,3 +181,36 @@ def rankings_as_of(matches: DataFrame, rankings: DataFrame) -> DataFrame:
 def rank_at_match(spark: SparkSession, root: str) -> DataFrame:
     """Each match with both players' rankings as of the tournament date."""
     return rankings_as_of(load_matches(spark, root), load_rankings(spark, root))
+
+
+def player_season_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Results, titles and ranking development of every player, season by season.
+
+    A season counts for a player with any match or ranking in it. Walkovers count for
+    titles only. Rows without a player or date are left out.
+    """
+    season = lambda date: F.floor(F.col(date) / 10000).cast("int").alias("season")
+    played, final = ~F.col("score").eqNullSafe("W/O"), F.col("round").eqNullSafe("F")
+    top10 = F.coalesce(F.col("loser_rank") <= 10, F.lit(False))
+    no = F.lit(False)
+    sides = F.array(
+        F.struct(F.col("winner_id").alias("player_id"), played.alias("won"), no.alias("lost"), final.alias("title"),
+                 (played & top10).alias("top10")),
+        F.struct(F.col("loser_id").alias("player_id"), no.alias("won"), played.alias("lost"), no.alias("title"), no.alias("top10")))
+    results = (distinct_matches(load_matches(spark, root)).select(season("tourney_date"), F.inline(sides))
+               .groupBy("player_id", "season")
+               .agg(F.count_if("won").alias("wins"), F.count_if("lost").alias("losses"),
+                    F.count_if("title").alias("titles"), F.count_if("top10").alias("top10_wins")))
+    last = F.max(F.struct("ranking_date", (-F.col("rank")).alias("r")))
+    ranks = (load_rankings(spark, root).where(F.col("rank").isNotNull())
+             .groupBy(F.col("player").alias("player_id"), season("ranking_date"))
+             .agg(F.min("rank").alias("best_rank"), (-last["r"]).alias("year_end_rank")))
+    before = ranks.select("player_id", (F.col("season") + 1).alias("season"), F.col("year_end_rank").alias("before"))
+    names = (load_players(spark, root).groupBy(F.col("playerId").alias("player_id"))
+             .agg(F.min(F.struct("firstName", "lastName", "country")).alias("p")))
+    return (results.join(ranks, ["player_id", "season"], "full").where("player_id IS NOT NULL AND season IS NOT NULL")
+            .join(before, ["player_id", "season"], "left").join(names, "player_id", "left")
+            .select("player_id", "season", F.col("p.firstName").alias("first_name"), F.col("p.lastName").alias("last_name"),
+                    F.col("p.country").alias("country"),
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("wins", "losses", "titles", "top10_wins")],
+                    "best_rank", "year_end_rank", (F.col("before") - F.col("year_end_rank")).alias("rank_change")))

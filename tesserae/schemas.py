@@ -63,6 +63,23 @@ TENNIS_RANKINGS = T.StructType([
     T.StructField("points", T.LongType()),
 ])
 
+_SERVE_COUNTS = ("ace", "df", "svpt", "1stIn", "1stWon", "2ndWon", "SvGms", "bpSaved", "bpFaced")
+
+
+def _person(role: str) -> str:
+    return (f"{role}_id long, {role}_seed long, {role}_entry string, {role}_name string, {role}_hand string, "
+            f"{role}_ht long, {role}_ioc string, {role}_age double")
+
+
+_MATCH_TYPES = {"string": T.StringType(), "long": T.LongType(), "double": T.DoubleType()}
+# Season files of matches, full width.
+TENNIS_MATCHES = T.StructType([T.StructField(name, _MATCH_TYPES[kind]) for name, kind in map(str.split, ", ".join([
+    "tourney_id string, tourney_name string, surface string, draw_size long, tourney_level string",
+    "tourney_date long, match_num long", _person("winner"), _person("loser"),
+    "score string, best_of long, round string, minutes long",
+    *[f"{side}_{count} long" for side in "wl" for count in _SERVE_COUNTS],
+    "winner_rank long, winner_rank_points long, loser_rank long, loser_rank_points long"]).split(", "))])
+
 # Per-player match detail columns the match fact leaves out; 'lSvGms' is a known
 # misspelling of 'l_SvGms' in some source files and is dropped as well.
 MATCH_DETAIL_COLUMNS = (
@@ -76,6 +93,7 @@ RAW_SCHEMAS = {
     "song_catalog": SONG_CATALOG,
     "tennis_players": TENNIS_PLAYERS,
     "tennis_rankings": TENNIS_RANKINGS,
+    "tennis_matches": TENNIS_MATCHES,
 }
 
 # Raw log field -> staged column, matched ignoring case.

@@ -2,6 +2,7 @@
 
 from tesserae.sources.tables import read_table
 from tesserae.sources.files import (
+    empty_as_null,
     scan_csv_dir,
     scan_csv_headerless,
     scan_csv_inferred,
@@ -14,7 +15,7 @@ from tesserae.sources.files import (
 from tesserae.sources.zipped import scan_zip_json
 
 __all__ = [
-    "read_table", "scan_csv_dir", "scan_csv_headerless", "scan_csv_inferred",
+    "read_table", "empty_as_null", "scan_csv_dir", "scan_csv_headerless", "scan_csv_inferred",
     "scan_json_inferred", "scan_json_schema", "scan_parquet", "stage_json_by_name",
     "stage_json_by_path", "scan_zip_json",
 ]

@@ -7,24 +7,51 @@ extra pass over the input.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def scan_csv_dir(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Every CSV file under a folder, recursively, with a header; all text unless a schema is given.
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Quotes are escaped by doubling them, values may span lines, and white space is kept."""
+    return (spark.read.option("escape", '"').option("multiLine", True).option("recursiveFileLookup", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
-    Quotes are escaped by doubling them, values may span lines, and white space is kept.
+
+def _header_orders(lines: DataFrame, names: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files by the order of the columns in their header; fails if a file lacks such a header."""
+    cells = F.transform(F.split("value", ","), lambda cell: F.lower(F.btrim(cell, F.lit('"'))))
+    headers = (lines.select(F.col("_metadata.file_path").alias("file"), cells.alias("cells"))
+               .where(F.array_sort("cells") == F.array(*[F.lit(n) for n in sorted(names)])).distinct().collect())
+    orders: dict[tuple[str, ...], list[str]] = {}
+    for row in headers:
+        orders.setdefault(tuple(row.cells), []).append(unquote(row.file))
+    if len({row.file for row in headers}) < len(lines.inputFiles()):
+        raise ValueError(f"not every CSV file has a header with the columns {', '.join(names)}")
+    return orders
+
+
+def scan_csv_dir(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.csv",
+                 file_column: str | None = None) -> DataFrame:
+    """Every CSV file under a folder, recursively, its columns found by header name, ignoring case.
+
+    The order of the columns may differ between files: files with the same order are
+    scanned together. ``file_column`` adds the path of each row's file.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", True).option("recursiveFileLookup", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(path)
+    fields = {f.name.lower(): f for f in schema.fields}
+    frames = []
+    for order, files in _header_orders(_lines(spark, path, glob), list(fields)).items():
+        reader = _csv_reader(spark).option("header", True).option("enforceSchema", False)
+        rows = reader.schema(T.StructType([fields[name] for name in order])).csv(files)
+        frames.append(rows.select(*schema.names, *_file(file_column)))
+    if not frames:
+        columns = [*schema.fields, *([T.StructField(file_column, T.StringType())] if file_column else [])]
+        return spark.createDataFrame([], T.StructType(columns))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -33,12 +60,15 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
             .option("enforceSchema", False).option("sep", sep).csv(path))
 
 
-def scan_csv_headerless(spark: SparkSession, path: str, names: Sequence[str],
-                        schema: T.StructType | None = None) -> DataFrame:
-    """A CSV without a header: columns are named by position."""
-    if schema is not None:
-        return spark.read.option("header", False).schema(schema).csv(path)
-    return spark.read.option("header", False).option("inferSchema", True).csv(path).toDF(*names)
+def scan_csv_headerless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV files without a header: columns are named and typed by position."""
+    return _csv_reader(spark).option("header", False).schema(schema).csv(path)
+
+
+def empty_as_null(df: DataFrame) -> DataFrame:
+    """Empty text becomes NULL in every text column, as CSV files can't tell the two apart."""
+    return df.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f.name) for f in df.schema.fields])
 
 
 def scan_json_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,8 +89,12 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def _json_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", True).text(path)
+def _lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    return spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(path)
+
+
+def _file(column: str | None) -> list[Column]:
+    return [F.col("_metadata.file_path").alias(column)] if column else []
 
 
 def stage_json_by_name(spark: SparkSession, path: str, schema: T.StructType,
@@ -77,7 +111,7 @@ def stage_json_by_name(spark: SparkSession, path: str, schema: T.StructType,
     record = F.transform_keys(
         F.from_json(F.col("value"), T.MapType(T.StringType(), T.StringType())),
         lambda k, v: F.lower(k))
-    parsed = _json_lines(spark, path).select(record.alias("r"))
+    parsed = _lines(spark, path).select(record.alias("r"))
     columns = []
     for field in schema.fields:
         keys = [k for k, v in names.items() if v == field.name] or [field.name.lower()]
@@ -86,24 +120,30 @@ def stage_json_by_name(spark: SparkSession, path: str, schema: T.StructType,
     return parsed.select(*columns)
 
 
-def stage_json_by_path(spark: SparkSession, path: str, mapping: Mapping[str, str],
-                       schema: T.StructType, epoch_ms_columns: Sequence[str] = ()) -> DataFrame:
-    """Bulk-load JSON lines through an explicit key -> column mapping.
+def stage_json_by_path(spark: SparkSession, path: str, mapping: Mapping[str, str], schema: T.StructType,
+                       glob: str = "*", file_column: str | None = None) -> DataFrame:
+    """Bulk-load JSON lines through an explicit mapping of JSON paths to columns.
 
-    Columns listed in ``epoch_ms_columns`` hold epoch milliseconds and become timestamps.
+    A path names the keys from the outside in, like ``$.user.id``; keys that hold a dot
+    can't be named. Absent and bad values become NULL. Timestamp columns are read from
+    epoch milliseconds. ``file_column`` adds the path of each row's file.
     """
-    record = F.from_json(F.col("value"), T.MapType(T.StringType(), T.StringType()))
-    parsed = _json_lines(spark, path).select(record.alias("r"))
+    keys = {column: json_path.removeprefix("$.").split(".") for json_path, column in mapping.items()}
+    record = F.from_json(F.col("value"), _text_struct(keys.values())).alias("r")
+    parsed = _lines(spark, path, glob).select(record, *_file(file_column))
     types = {f.name: f.dataType for f in schema.fields}
-    columns = []
-    for key, column in mapping.items():
-        raw = F.col("r").getItem(key)
-        if column in epoch_ms_columns:
-            value = F.timestamp_millis(_numeric_text(raw).try_cast("bigint"))
-        else:
-            value = _typed(raw, types[column])
-        columns.append(value.alias(column))
-    return parsed.select(*columns)
+    columns = [_typed(reduce(Column.getField, names, F.col("r")), types[column]).alias(column)
+               for column, names in keys.items()]
+    return parsed.select(*columns, *([file_column] if file_column else []))
+
+
+def _text_struct(paths: Iterable[Sequence[str]]) -> T.StructType:
+    """The nested record that holds a text value at the end of each path."""
+    inner: dict[str, list[Sequence[str]]] = {}
+    for first, *rest in paths:
+        inner.setdefault(first, []).extend([rest] if rest else [])
+    return T.StructType([T.StructField(name, _text_struct(rest) if rest else T.StringType())
+                         for name, rest in inner.items()])
 
 
 def _numeric_text(raw):
