@@ -89,3 +89,17 @@ def test_rank_as_of_tournament_date(spark):
     # Carried across the year boundary from the last snapshot of earlier years.
     assert (got["U"].winner_rank, got["U"].winner_rank_date) == (1, 20200113)
     assert (got["U"].loser_rank, got["U"].loser_rank_date) == (3, 20191230)
+
+
+def test_a_delivered_season_replaces_only_that_season(spark, data_dir, tmp_path):
+    from tesserae.plans.tennis import archive, model
+
+    root, path = str(data_dir / "sf0.001"), str(tmp_path / "model")
+    matches, players, rankings = (load(spark, root) for load in (model.load_matches, model.load_players, model.load_rankings))
+    last = matches.selectExpr("max(tourney_date div 10000)").first()[0]
+    archive.update_model(spark, path, matches.where("round <> 'F'"), players, rankings)
+    for _ in range(2):
+        tables = archive.update_model(spark, path, matches.where(f"tourney_date div 10000 = {last}"), players, rankings)
+        want = model.matches_fact(matches.where(f"round <> 'F' OR tourney_date div 10000 = {last}"))
+        assert sorted(map(repr, tables["fact_matches"].collect())) == sorted(map(repr, want.collect()))
+        assert tables["dim_match_dates"].count() == want.select("ts_tourneyDate").distinct().count()
