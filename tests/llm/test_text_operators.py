@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,19 +103,55 @@ def test_scores_equal_a_plain_count_and_form_a_distribution(odd):
         assert r.score < 0
 
 
-def test_next_byte_chances_sum_to_one():
-    import numpy as np
+def _counted(texts):
+    strings = Counter(s for t in texts for s in scoring.pack([scoring.tokens(t)])[0].tolist())
+    short = Counter()
+    for s, n in strings.items():
+        short[s & 0xFFFFFF] += n
+    return strings, short
+
 
-    words = [b"the", b"then", b"than", b"a", b"ant"]
-    nodes = Counter(s[i - k:i + 1] for s in map(scoring.spelled, words) for i in range(1, len(s)) for k in range(min(i, 5) + 1))
-    packed = np.array([(len(n) << 56) + int.from_bytes(n) for n in nodes], np.int64)
-    trie = scoring.ContextTrie(packed, np.array(list(nodes.values())), len(words), nodes_of_length_one(nodes))
-    for context in (b"", b" ", b" th", b" xq", b"an"):
-        assert math.isclose(sum(10 ** trie.log10(context, s) for s in range(256)), 1, rel_tol=1e-9)
+def _plain_chance(counts, context, symbol):
+    """Prediction by partial matching with escapes and exclusion, one byte at a time."""
+    chance, excluded = 1.0, set()
+    while True:
+        left = {s: n for s, n in counts.get(context, {}).items() if s not in excluded}
+        total = sum(left.values()) + len(left)
+        if symbol in left:
+            return chance * left[symbol] / total
+        if left:
+            chance *= len(left) / total
+            excluded |= left.keys()
+        if not context:
+            return chance / (256 - len(excluded))
+        context = context[1:]
 
 
-def nodes_of_length_one(nodes):
-    return sum(n for node, n in nodes.items() if len(node) == 1)
+def test_next_byte_chances_sum_to_one():
+    strings, short = _counted(["the then than a ant", "an ant then"])
+    for context in (b"\n\n\n\n\n", b"e the", b"n tha", b"xq th", b"xxxan", b"xxxxx"):
+        asked = {int.from_bytes(context + bytes([s])): 0 for s in range(256)} | strings
+        chances = 10 ** scoring.log_chances(*[np.array(list(x), np.int64) for x in (asked, asked.values(), short, short.values())])
+        own = [c for node, c in zip(asked, chances) if node >> 8 == int.from_bytes(context)]
+        assert len(own) == 256 and math.isclose(sum(own), 1, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("shares", [1, 1 << 20])
+def test_every_context_of_the_whole_text_counts(spark, monkeypatch, shares):
+    monkeypatch.setattr(scoring, "SHARES", shares)
+    texts = ["the cat sat on the mat", "a cat and a dog", "the mat sat on the cat", "cat the on sat mat the", "zebra  QUIZ é"]
+    counts = {}
+    for t in texts[:2]:
+        b = scoring.START + " ".join(t.split()).encode() + scoring.END
+        for i in range(5, len(b)):
+            for k in range(6):
+                counts.setdefault(b[i - k:i], Counter())[b[i]] += 1
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in scoring.score_texts(df, F.col("doc_id") < 2).collect()}
+    for i, t in enumerate(texts):
+        b = scoring.START + " ".join(t.lower().split()).encode() + scoring.END
+        assert math.isclose(found[i], sum(math.log10(_plain_chance(counts, b[j - 5:j], b[j])) for j in range(5, len(b))), rel_tol=1e-9)
+    assert found[0] > found[2] > found[3]  # the same words in other orders
 
 
 def test_scores_without_training_rows(odd):
