@@ -1,11 +1,12 @@
 """Main text of web pages by text-to-tag ratio.
 
 The standard library's parser streams through the page; its events give one line per
-block of text with the number of tags around it. Parts that announce what they are
-(menus, footers, forms, adverts, comments) are left out at once. The ratio of characters
-to tags is smoothed over neighbouring lines with a Gaussian, and lines above the
-threshold mark the regions that hold the content. Such a region is returned whole, so
-short paragraphs between long ones stay.
+block of text with the number of tags around it. Elements that never hold the story (menus,
+footers, scripts) are left out at once. The ratio of characters to tags is smoothed over
+neighbouring lines of the whole page with a Gaussian, and lines above the threshold mark
+the regions that hold the content. Such a region is returned whole, so short paragraphs
+between long ones stay. What a page says about its parts is a hint that changes their
+ratio: text in an article counts more, text in a part named like an advert or a sidebar less.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 # Elements that never hold the article's text.
 LEFT_OUT = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object "
                      "svg canvas audio video dialog menu".split())
-# Words in a class, id or role that say the same.
+# Words in a class, id or role that hint at the same; layouts use them for wrappers of the story, too.
 LEFT_OUT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar "
                            "navigation menu breadcrumb breadcrumbs footer sidebar cookie cookies consent gdpr notice banner "
                            "popup modal newsletter subscribe subscription login signup search share sharing social related "
@@ -39,23 +40,25 @@ REGION = frozenset("article main section div td body".split())
 _WORD = re.compile(r"[a-z]+")
 _CUT_OFF = re.compile(r"<[/!?a-zA-Z][^>]*")
 SIGMA = 1.0
+ARTICLE_HINT, LEFT_OUT_HINT = 4.0, 0.25
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region, is in an article) for each block of text."""
+    """Collects (text, tags, region, hint) for each block of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, region, left out, in an article
+        self.lines: list[tuple[str, int, int, float]] = []
+        # tag, region, left out, in an article, named as something else
+        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
         self.text: list[str] = []
         self.tags = self.regions = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, region, _, article = self.open[-1]
-            self.lines.append((text, self.tags, region, article))
+            _, region, _, article, marked = self.open[-1]
+            self.lines.append((text, self.tags, region, LEFT_OUT_HINT if marked else ARTICLE_HINT if article else 1.0))
             self.tags = 0
         self.text = []
 
@@ -67,16 +70,21 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, region, left_out, article = self.open[-1]
+        _, region, left_out, article, marked = self.open[-1]
+        starts = tag in REGION and (marked or not article)
         if not left_out and tag not in ("html", "body"):
             named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())}
             headed = tag == "header" or named & HEADER_WORDS
             left_out = (tag in LEFT_OUT or any(k == "hidden" for k, _ in attrs) or bool(headed) and not article
-                        or bool(named & LEFT_OUT_WORDS) and tag not in ARTICLE | {"h1"} or tag == "article" and "comment" in named)
-        if tag in ARTICLE and not article or tag in REGION and not article:
+                        or tag == "article" and "comment" in named)
+            if tag in ARTICLE:
+                starts, marked = starts or marked, False
+            elif named & LEFT_OUT_WORDS and tag != "h1":
+                starts = marked = True
+        if starts:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, region, left_out, article or tag in ARTICLE))
+        self.open.append((tag, region, left_out, article or tag in ARTICLE, marked))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -109,11 +117,15 @@ def main_text(html: str | None) -> str:
         parser.rawdata = ""  # the page ends within a tag
     parser.close()
     parser._end_line()
-    lines = [x for x in parser.lines if x[3]] or parser.lines
+    lines = parser.lines
     if not lines:
         return ""
-    ratio = smooth(np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines], float))
-    content = {region for (_, _, region, _), r in zip(lines, ratio) if r >= min(ratio.std(), ratio.max())}
+    own = np.array([hint * len(text) / max(tags, 1) for text, tags, _, hint in lines], float)
+    ratio = smooth(own)
+    # A line that only its neighbours lift marks no region.
+    ratio = np.minimum(ratio, own)
+    least = min(own.std(), ratio.max())
+    content = {region for (_, _, region, _), r in zip(lines, ratio) if r >= least}
     return "\n".join(text for text, _, region, _ in lines if region in content)
 
 

@@ -177,6 +177,20 @@ def test_main_text_without_semantic_tags():
     assert webtext.main_text(page).split("\n")[0].startswith("Sentence number 0") and webtext.main_text(page).endswith("End.")
 
 
+STORY = "".join(f"<p>Sentence number {i} of a story that goes on for a while.</p>" for i in range(9))
+
+
+def test_story_outside_the_article_element_is_kept():
+    page = f"<body><div>{STORY}<p>End.</p></div><article><a href='/x'>Read more</a></article></body>"
+    assert "Sentence number 0" in webtext.main_text(page) and "End." in webtext.main_text(page)
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div", "section"])
+def test_wrapper_named_after_its_sidebar_keeps_the_story(tag):
+    page = f"<div class='layout with-sidebar'><{tag}>{STORY}</{tag}><div class='sidebar'><a>Other</a> <a>News</a></div></div>"
+    assert webtext.main_text(page).split("\n") == [f"Sentence number {i} of a story that goes on for a while." for i in range(9)]
+
+
 def test_pages_that_are_odd(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "plain"), (4, "<p"), (5, "<div>" * 50 + "deep")], "page_id int, html string")
     found = {r.page_id: r.text for r in webtext.extract_text(pages.withColumn("text", F.lit(1))).collect()}
