@@ -151,6 +151,18 @@ def test_pipeline_on_the_documents(spark):
     assert found.join(digests, "doc_id").where(F.col("own") != F.col("decoded_sha256")).count() == 0
 
 
+def test_mix_keeps_every_document_of_sources_at_their_targets(spark):
+    # Tokens in the proportions of the weights: a third is crawled, and languages share 5 : 2 : 2 : 1.
+    sizes = {"en": 5, "de": 2, "fr": 2, "es": 1}
+    rows = [(lang, source) for lang, n in sizes.items() for source, times in (("src0", 1), ("src1", 2)) for _ in range(n * times * 4)]
+    docs = spark.createDataFrame([(i, "two words", lang, source, 9) for i, (lang, source) in enumerate(rows)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.mix_sources(spark, docs, "").count() == len(rows)
+    more = docs.unionByName(docs.where("lang = 'en' and source = 'src1'").withColumn("doc_id", F.col("doc_id") + 1000))
+    kept = corpus_pipeline.mix_sources(spark, more, "")
+    assert kept.where("lang != 'en'").count() == len(rows) - 60 and 40 <= kept.where("lang = 'en' and source = 'src1'").count() < 80
+
+
 def test_stages_accept_odd_and_missing_documents(spark):
     rows = [(1, None, None, None, None), (1, None, None, None, None), (2, "", "en", "s", 0), (3, "77 !", "en", "s", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
