@@ -138,10 +138,9 @@ def activity_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
     The previous event of the user and the start of the current session are found by
     ordered scans cut into hour buckets, so a very active user is spread over tasks.
     """
-    rows = (once_per_position(log.select("sessionId", "itemInSession", "file_date", "ts", "userId", "page"))
-            .select(user_id().alias("user_id"), "ts", "sessionId", "itemInSession",
-                    is_play().alias("is_play"))
-            .where(F.col("user_id").isNotNull()))
+    known = log.select("sessionId", "itemInSession", "file_date", "ts", user_id().alias("user_id"),
+                       is_play().alias("is_play")).where(F.col("user_id").isNotNull())
+    rows = once_per_position(known).drop("file_date")
     order = ["ts", "sessionId", "itemInSession"]
     with_prev = previous_in_key(rows, ["user_id"], order, ["ts"], hour_bucket())
     starts = with_prev.withColumn(

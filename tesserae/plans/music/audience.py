@@ -23,9 +23,9 @@ GROUP BY CUBE (weekday, hour, level)
 def listening_cube(spark: SparkSession, root: str) -> DataFrame:
     """Plays, listeners and seconds by weekday (0 Monday), hour and level, with all subtotals (NULL: all)."""
     register_calendar_functions(spark)
-    counted = once_per_position(plays(load_log(spark, root)).select(
-        "sessionId", "itemInSession", "file_date", "ts", "level", "length", user_id().alias("user_id")))
-    return sql_over_views(spark, LISTENING_CUBE, counted_plays=counted)
+    events = once_per_position(load_log(spark, root).select(
+        "sessionId", "itemInSession", "file_date", "page", "ts", "level", "length", user_id().alias("user_id")))
+    return sql_over_views(spark, LISTENING_CUBE, counted_plays=plays(events))
 
 
 def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:

@@ -27,9 +27,9 @@ def plays_per_user(spark: SparkSession, root: str) -> DataFrame:
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("plays")))
     names = upsert_by_key(
         None,
-        plays(log).select(user_id().alias("user_id"), "ts", "sessionId", "itemInSession",
+        plays(log).select(user_id().alias("user_id"), "ts", "sessionId", "itemInSession", "file_date",
                           F.col("firstName").alias("first_name"), "gender").where(F.col("user_id").isNotNull()),
-        ["user_id"], ["ts", "sessionId", "itemInSession"])
+        ["user_id"], ["ts", "sessionId", "itemInSession", "file_date"])
     return (counts.join(names, "user_id", "left")
             .select("plays", "user_id", "first_name", "gender")
             .orderBy(F.col("plays").desc(), F.col("user_id").asc()))

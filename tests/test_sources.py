@@ -27,6 +27,15 @@ def test_zip_archives_read_in_parallel(spark, tmp_path):
     assert got == sorted(tuple(s[f] for f in SONG_CATALOG.names) for s in songs)
 
 
+def test_zipped_records_end_at_line_feeds_only(spark, tmp_path):
+    # Made-up titles with separators that some readers take for line ends.
+    titles = ["one\u2028two", "a\u0085b", "c\x1cd", "plain"]
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as z:
+        z.writestr("songs.json", "\r\n".join(json.dumps({"title": t}, ensure_ascii=False).replace("\\u001c", "\x1c") for t in titles[:2])
+                   + "\n" + "\n".join(json.dumps({"title": t}, ensure_ascii=False) for t in titles[2:]) + "\n")
+    assert sorted(r.title for r in scan_zip_json(spark, str(tmp_path), SONG_CATALOG).collect()) == sorted(titles)
+
+
 def test_stage_json_by_name_ignores_case_and_bad_values(spark, tmp_path):
     (tmp_path / "songs.json").write_text(
         '{"NUM_SONGS": 1, "Artist_Id": "AR1", "title": "T", "year": "1990", "duration": 10.5}\n'

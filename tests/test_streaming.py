@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from tesserae.plans.music.activity import activity_sessions
 from tesserae.plans.music.star import songplays_all
 from tesserae.schemas import ACTIVITY_LOG, SONG_CATALOG
-from tesserae.streaming import jobs
+from tesserae.streaming import jobs, sessions, trending
 
 DAY_MS = 86_400_000
 START = 1_614_556_800_000  # 2021-03-01 00:00 UTC
@@ -111,3 +112,58 @@ def test_level_upsert_fails_when_the_last_version_is_unreadable(spark, tmp_path)
     land(tmp_path / "landing", ["2021-03-02"])
     with pytest.raises(Exception):
         run()
+
+
+def _land_rows(folder, day, rows):
+    path = folder / f"file_date=2021-03-{day:02}" / "part-0.json"
+    path.parent.mkdir(parents=True)
+    path.write_text("".join(json.dumps(row) + "\n" for row in rows))
+    os.utime(path, (1_600_000_000 + day * 60,) * 2)
+    return path
+
+
+def _log(spark, deliveries):
+    rows = [tuple(e.get(f) for f in ACTIVITY_LOG.names[:-1]) + (dt.date(2021, 3, day),)
+            for day, events in deliveries.items() for e in events]
+    return spark.createDataFrame(rows, ACTIVITY_LOG)
+
+
+def test_sessions_are_corrected_by_later_files_alone(spark, tmp_path):
+    # Made-up deliveries: a late event of day 2 joins two sessions of day 1, another extends one to the front.
+    minute = 60_000
+    deliveries = {
+        1: [event(1, 0, 1, START + 50 * minute), event(1, 1, 1, START + 100 * minute, page="Home"),
+            event(1, 2, 1, START + 300 * minute), event(1, 3, 1, START + 5 * minute, user="8"), event(1, 4, 1, START, user="")],
+        2: [event(2, 5, 1, START + 75 * minute), event(2, 6, 1, START + 270 * minute), event(2, 0, 1, START + 50 * minute),
+            event(2, 7, 1, START + 5 * minute + 30 * minute, user="8"), event(2, 8, 1, START + 9 * DAY_MS)],
+        12: [event(12, 0, 2, START + 12 * DAY_MS), event(12, 1, 2, START + 12 * DAY_MS + 30 * minute + 1)]}
+    folders = [str(tmp_path / name) for name in ("landing", "out", "checkpoint")]
+    done = {}
+    for day, rows in deliveries.items():
+        path, done[day] = _land_rows(tmp_path / "landing", day, rows), rows
+        found = sessions.stream_activity_sessions(spark, *folders)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, activity_sessions(_log(spark, done)).collect()))
+        path.write_text("made unreadable, as no later run may need it\n")
+
+
+def test_charts_count_late_plays_and_survive_a_restart(spark, tmp_path):
+    # Made-up deliveries: a re-sent play, one that is three days late, and ties between songs.
+    play = lambda day, item, ts, song: event(day, item, 1, ts, user="7") | {"song": song}
+    hour = DAY_MS // 24
+    deliveries = {
+        1: [play(1, i, START + i * hour, song) for i, song in enumerate(["b", "a", "b", None, "é"])],
+        2: [play(2, 0, START, "b"), play(2, 10, START + 25 * hour, "a")],
+        4: [play(4, 11, START + hour, "c"), play(4, 12, START + 80 * hour, "a")]}
+    folders = [str(tmp_path / name) for name in ("landing", "out", "checkpoint")]
+    for day, rows in deliveries.items():
+        _land_rows(tmp_path / "landing", day, rows)
+        found = trending.stream_trending_songs(spark, *folders, places=2).collect()
+    plays = {(e["itemInSession"], e["ts"], e["song"]) for rows in deliveries.values() for e in rows if e["song"]}
+    want = []
+    for start in range(START - 23 * hour, START + 81 * hour, hour):
+        songs = [song for _, ts, song in plays if start <= ts < start + DAY_MS]
+        best = sorted(set(songs), key=lambda song: (-songs.count(song), song.encode()))[:2]
+        want += [(start // 1000, place, song, songs.count(song)) for place, song in enumerate(best, 1)]
+    utc = lambda t: int(t.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert sorted((utc(r.window_start), r.position, r.song, r.plays) for r in found) == sorted(want)
+    assert all(utc(r.window_end) - utc(r.window_start) == DAY_MS // 1000 for r in found)
