@@ -13,6 +13,7 @@ from tesserae.schemas import ACTIVITY_LOG, STAGED_LOG_NAMES, STAGING_EVENTS, STA
 from tesserae.session import scratch_path
 from tesserae.sinks.tables import overwrite_partitions
 from tesserae.sources import empty_as_null, scan_csv_dir, stage_json_by_name, stage_json_by_path
+from tesserae.sources.changing import FILE_DAY, describe_fields, read_fields, scan_json_variant
 
 
 # JSON path in a day file -> raw log column; the day itself is in the file's name or folder.
@@ -75,11 +76,24 @@ def stage_log_files(spark: SparkSession, folder: str, path: str | None = None) -
     """
     rows = (stage_json_by_path(spark, folder, LOG_PATHS, LOG_FIELDS, glob="*.json", file_column="__file")
             .unionByName(scan_csv_dir(spark, folder, LOG_FIELDS, file_column="__file")))
-    day = F.regexp_extract("__file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*(/[^/]*)?$", 1).try_cast("date")
+    day = F.regexp_extract("__file", FILE_DAY, 1).try_cast("date")
     staged = empty_as_null(stage_events(rows.withColumn("file_date", day).drop("__file")))
     return _write_staged(staged, path or scratch_path(spark, "staging_events_files"))
 
 
+def stage_changing_log_files(spark: SparkSession, folder: str, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stage JSON day files whose fields were added, dropped or retyped over time.
+
+    Returns the staged log and a report of the fields: the JSON types found, each with its
+    first and last day. Numbers have the same value whether written as number or text.
+    """
+    records = scan_json_variant(spark, folder)
+    report = write_and_read(describe_fields(records), "log_fields", path=path and f"{path}/fields")
+    found = {row.field.lower(): row.field for row in report.select("field").distinct().collect()}
+    log = records.select(F.col("day").alias("file_date"), *[c.alias(n) for n, c in read_fields(records, found, LOG_FIELDS).items()])
+    return _write_staged(stage_events(log), f"{path}/log" if path else scratch_path(spark, "staging_events_changing")), report
+
+
 def stage_song_files(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Stage the song files under a folder, matching JSON keys to columns by name, ignoring case."""
     return write_and_read(stage_json_by_name(spark, folder, STAGING_SONGS), "staging_songs_files", path=path)

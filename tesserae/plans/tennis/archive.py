@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from tesserae.plans.tennis.model import match_dates_dimension, matches_fact, pla
 from tesserae.quality.checks import check_non_empty, raise_on_failure
 from tesserae.schemas import TENNIS_MATCHES, TENNIS_PLAYERS, TENNIS_RANKINGS
 from tesserae.sinks.tables import overwrite_partitions
-from tesserae.sources import empty_as_null, scan_csv_dir, scan_csv_headerless
+from tesserae.sources import empty_as_null, scan_csv_dir, scan_csv_headerless, scan_csv_inferred
 
 
 def load_archive(spark: SparkSession, matches: str, rankings: str, players: str) -> dict[str, DataFrame]:
@@ -27,6 +30,20 @@ def load_archive(spark: SparkSession, matches: str, rankings: str, players: str)
     return {name: write_and_read(empty_as_null(rows), name) for name, rows in tables.items()}
 
 
+def load_archive_inferred(spark: SparkSession, folders: Mapping[str, str]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Load CSV folders by table name with types inferred over all files of each.
+
+    Returns the written tables and one report row per table and column. Some seasons have
+    no value in a column, or only whole numbers; the type fits them all.
+    """
+    tables, reports = {}, []
+    for name, folder in folders.items():
+        rows, report = scan_csv_inferred(spark, folder)
+        tables[name] = write_and_read(rows, name)
+        reports.append(report.select(F.lit(name).alias("table_name"), "*"))
+    return tables, write_and_read(reduce(DataFrame.unionByName, reports), "archive_types")
+
+
 def stored_model(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The four tables of the model stored under ``path``."""
     names = ("fact_matches", "dim_players", "dim_rankings", "dim_match_dates")

@@ -54,10 +54,54 @@ def scan_csv_dir(spark: SparkSession, path: str, schema: T.StructType, glob: str
     return reduce(DataFrame.unionByName, frames)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV files with headers and inferred types; headers that disagree with each other fail."""
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("enforceSchema", False).option("sep", sep).csv(path))
+# Numbers as files should write them: no plus sign, leading zeros, outer spaces or exponents.
+_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"
+_WIDTHS = ("bigint", "double", "string")
+
+
+def _whole(value: Column) -> Column:
+    """The 64-bit whole number that a number's text stands for (18.0 is 18), or NULL."""
+    return F.regexp_replace(value, r"\.0+$", "").try_cast("bigint")
+
+
+def infer_column_types(rows: DataFrame, file: str) -> DataFrame:
+    """The narrowest type of each text column that fits all files, from one pass over the values.
+
+    One row per column: its type, the number of files, of those without a value in it and
+    of those whose values alone would fit a narrower type. NULL and empty text are no
+    values; a column without any is text. ``file`` names the column with each row's file.
+    """
+    def width(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        return (F.when(F.coalesce(value, F.lit("")) == "", None).when(~value.rlike(_NUMBER), 2)
+                .when(_whole(value).isNull(), 1).otherwise(0))
+
+    columns = [c for c in rows.columns if c != file]
+    per_file = rows.groupBy(file).agg(*[F.max(width(c)).alias(c) for c in columns])
+    by_width = [F.count_if(F.col("width") == k).alias(f"n{k}") for k in range(len(_WIDTHS))]
+    found = (per_file.unpivot([file], [F.col(f"`{c}`") for c in columns], "column_name", "width").groupBy("column_name")
+             .agg(F.max("width").alias("width"), F.count(F.lit(1)).alias("files"), F.count_if(F.col("width").isNull()).alias("empty_files"), *by_width))
+    narrower = F.when(F.col("width") == 2, F.col("n0") + F.col("n1")).when(F.col("width") == 1, F.col("n0")).otherwise(0)
+    return found.select("column_name", F.coalesce(F.get(F.array(*map(F.lit, _WIDTHS)), "width"), F.lit("string")).alias("type"),
+                        "files", "empty_files", narrower.cast("bigint").alias("narrower_files"))
+
+
+def scan_csv_inferred(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """CSV files with headers, typed by all of their values, and the report of ``infer_column_types``.
+
+    Empty text becomes NULL. Headers that disagree with each other fail. A file without
+    rows isn't counted.
+    """
+    rows = _csv_reader(spark).option("header", True).option("enforceSchema", False).csv(path)
+    report = infer_column_types(rows.select("*", F.col("_metadata.file_path").alias("__file")), "__file")
+    types = {row.column_name: row.type for row in report.collect()}
+
+    def typed(name: str) -> Column:
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        kind = types.get(name, "string")
+        return _whole(value) if kind == "bigint" else value.cast(kind)
+
+    return rows.select(*[typed(name).alias(name) for name in rows.columns]), report
 
 
 def scan_csv_headerless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

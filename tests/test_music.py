@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
-from tesserae.plans.music import activity, histories, pipelines, star
+from tesserae.plans.music import activity, audience, histories, pipelines, reports, star
 from tesserae.quality.checks import QualityCheckError, check_min_rows, check_non_empty, check_primary_key, raise_on_failure
 from tesserae.schemas import ACTIVITY_LOG, SONG_CATALOG
 
@@ -120,3 +120,19 @@ def test_csv_round_trip_keeps_quotes_commas_and_text(spark, tmp_path):
     assert back.artist == 'Say "Hi", Bye' and back.song == "Café\nNoir"
     assert back.userAgent == '"Mozilla/5.0 (X11; Linux)"' and back.location == " Town, ST "
     assert back.ts == "1" and back.file_date == "2018-11-01" and back.length is None
+
+
+def test_the_first_delivered_copy_decides(spark, tmp_path):
+    # Made-up copies of one log position that differ: by page, by user and by name.
+    day = lambda n: dt.date(2018, 11, n)
+    play = dict(page="NextSong", song="Song", artist="Band", length=200.0)
+    log_rows(spark, [
+        dict(play, ts=1000, sessionId=1, itemInSession=0), dict(play, ts=1000, sessionId=1, itemInSession=0, file_date=day(2), firstName="Eve"),
+        dict(ts=2000, sessionId=1, itemInSession=1), dict(play, ts=2000, sessionId=1, itemInSession=1, file_date=day(2), firstName="Eve"),
+        dict(ts=3000, sessionId=1, itemInSession=2, userId=""), dict(ts=3000, sessionId=1, itemInSession=2, file_date=day(2)),
+    ]).write.parquet(str(tmp_path / "activity_log.parquet"))
+    catalog(spark, [dict(title="Song", artist_name="Band", duration=200.0)]).write.parquet(str(tmp_path / "song_catalog.parquet"))
+    total = [r for r in audience.listening_cube(spark, str(tmp_path)).collect() if (r.weekday, r.hour, r.level) == (None,) * 3]
+    assert [r.plays for r in total] == [1]
+    assert [(r.events, r.plays) for r in activity.user_activity_sessions(spark, str(tmp_path)).collect()] == [(3, 1)]
+    assert [r.first_name for r in reports.plays_per_user(spark, str(tmp_path)).collect()] == ["Eve"]
