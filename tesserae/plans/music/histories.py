@@ -55,6 +55,14 @@ def song_listeners_table(rows: DataFrame) -> DataFrame:
     return upsert_by_key(None, t, ["song", "user_id"], ["ts", "file_date"]).drop("ts", "file_date")
 
 
+# Query table -> how it is built, partition key, clustering key.
+TABLES = {
+    "history_session_item": (session_item_table, ["session_id"], ["item_in_session"]),
+    "history_user_session": (user_session_table, ["user_id"], ["session_id", "item_in_session"]),
+    "history_song_listeners": (song_listeners_table, ["song"], ["user_id"]),
+}
+
+
 def _write_table(df: DataFrame, name: str, partition_key: list[str], clustering: list[str],
                  path: str | None = None) -> DataFrame:
     spark = df.sparkSession
@@ -66,66 +74,67 @@ def _write_table(df: DataFrame, name: str, partition_key: list[str], clustering:
     return spark.read.schema(df.schema).parquet(target)
 
 
+def _stored_table(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
+    """A query table: the one stored at ``path`` or, without a path, built and written from the raw log."""
+    if path is not None:
+        return spark.read.parquet(path)
+    build, partition_key, clustering = TABLES[name]
+    return _write_table(build(listening_extract(load_log(spark, root))), name, partition_key, clustering)
+
+
 def history_session_item(spark: SparkSession, root: str) -> DataFrame:
     """Plays keyed by (session, item), partitioned by session, sorted by item."""
-    table = _write_table(session_item_table(listening_extract(load_log(spark, root))),
-                         "history_session_item", ["session_id"], ["item_in_session"])
-    return table.orderBy("session_id", "item_in_session")
+    return _stored_table(spark, root, "history_session_item").orderBy("session_id", "item_in_session")
 
 
 def history_user_session(spark: SparkSession, root: str) -> DataFrame:
     """Plays keyed by (user, session, item), partitioned by user, sorted by session and item."""
-    table = _write_table(user_session_table(listening_extract(load_log(spark, root))),
-                         "history_user_session", ["user_id"], ["session_id", "item_in_session"])
-    return table.orderBy("user_id", "session_id", "item_in_session")
+    return _stored_table(spark, root, "history_user_session").orderBy("user_id", "session_id", "item_in_session")
 
 
 def history_song_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Listeners keyed by (song, user), partitioned by song, sorted by user."""
-    table = _write_table(song_listeners_table(listening_extract(load_log(spark, root))),
-                         "history_song_listeners", ["song"], ["user_id"])
-    return table.orderBy("song", "user_id")
+    return _stored_table(spark, root, "history_song_listeners").orderBy("song", "user_id")
 
 
 # ---------------------------------------------------------------- lookups
+# All of them read a stored query table. The key is a filter of its scan, which skips the
+# files and row groups of other keys.
 
-def lookup_session_item(spark: SparkSession, root: str, session_id: int = 338, item: int = 4) -> DataFrame:
-    """Artist, song and length heard at one session position."""
-    table = session_item_table(listening_extract(load_log(spark, root)))
-    return (table.where((F.col("session_id") == F.lit(session_id)) & (F.col("item_in_session") == F.lit(item)))
+def lookup_session_item(spark: SparkSession, root: str, session_id: int = 338, item: int = 4, table: str | None = None) -> DataFrame:
+    """Artist, song and length heard at one session position, from the table stored at ``table``."""
+    stored = _stored_table(spark, root, "history_session_item", table)
+    return (stored.where((F.col("session_id") == F.lit(session_id)) & (F.col("item_in_session") == F.lit(item)))
             .select("artist", "song", "length"))
 
 
-def lookup_user_session(spark: SparkSession, root: str, user: int = 39, session_id: int | None = None) -> DataFrame:
-    """A user's plays in one session, in item order.
+def lookup_user_session(spark: SparkSession, root: str, user: int = 39, session_id: int | None = None,
+                        table: str | None = None) -> DataFrame:
+    """A user's plays in one session, in item order, from the table stored at ``table``.
 
-    Without a session id, the user's session with the most plays is used (ties: the
-    smallest id); it is found by a join, not pulled to the driver.
+    Without a session id, the user's session with the most plays is used (ties: the smallest id).
     """
-    table = user_session_table(listening_extract(load_log(spark, root))).where(F.col("user_id") == F.lit(user))
+    plays = _stored_table(spark, root, "history_user_session", table).where(F.col("user_id") == F.lit(user))
     if session_id is None:
-        chosen = (table.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
-                  .orderBy(F.col("n").desc(), F.col("session_id").asc()).limit(1).select("session_id"))
-    else:
-        chosen = table.sparkSession.range(1).select(F.lit(session_id).cast("bigint").alias("session_id"))
-    return (table.join(chosen, "session_id")
+        most = (plays.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
+                .orderBy(F.col("n").desc(), F.col("session_id").asc()).first())
+        session_id = most and most["session_id"]
+    return (plays.where(F.col("session_id") == F.lit(session_id))
             .select("item_in_session", "artist", "song", "first_name", "last_name")
             .orderBy("item_in_session"))
 
 
-def lookup_song_listeners(spark: SparkSession, root: str, title: str | None = None) -> DataFrame:
-    """Everyone who played a title, one row per listener id.
+def lookup_song_listeners(spark: SparkSession, root: str, title: str | None = None, table: str | None = None) -> DataFrame:
+    """Everyone who played a title, one row per listener id, from the table stored at ``table``.
 
-    Without a title, the title with the most play rows is used (ties: smallest title).
+    Without a title, the title with the most play rows in the raw log is used (ties: smallest title).
     """
-    log = load_log(spark, root)
-    rows = listening_extract(log)
     if title is None:
-        chosen = (rows.where(is_play()).groupBy("song").agg(F.count(F.lit(1)).alias("n"))
-                  .orderBy(F.col("n").desc(), F.col("song").asc()).limit(1).select("song"))
-    else:
-        chosen = spark.range(1).select(F.lit(title).alias("song"))
-    return song_listeners_table(rows.join(chosen, "song", "left_semi")).select("user_id", "first_name", "last_name")
+        most = (listening_extract(load_log(spark, root)).where(is_play()).groupBy("song").agg(F.count(F.lit(1)).alias("n"))
+                .orderBy(F.col("n").desc(), F.col("song").asc()).first())
+        title = most and most["song"]
+    stored = _stored_table(spark, root, "history_song_listeners", table)
+    return stored.where(F.col("song") == F.lit(title)).select("user_id", "first_name", "last_name")
 
 
 def build_listening_histories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -136,9 +145,6 @@ def build_listening_histories(spark: SparkSession, root: str, out: str | None =
     base = out or scratch_path(spark, "listening_histories")
     extract = listening_extract(load_log(spark, root))
     sink_csv_quoted(extract.select(*EXTRACT_COLUMNS), f"{base}/extract_csv")
-    _write_table(session_item_table(extract), "h1", ["session_id"], ["item_in_session"],
-                 f"{base}/history_session_item")
-    _write_table(user_session_table(extract), "h2", ["user_id"], ["session_id", "item_in_session"],
-                 f"{base}/history_user_session")
-    _write_table(song_listeners_table(extract), "h3", ["song"], ["user_id"], f"{base}/history_song_listeners")
+    for name, (build, partition_key, clustering) in TABLES.items():
+        _write_table(build(extract), name, partition_key, clustering, f"{base}/{name}")
     return extract.select(*EXTRACT_COLUMNS)

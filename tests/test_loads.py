@@ -43,6 +43,20 @@ def test_lookups_are_sorted(spark, data_dir):
     assert len(items) > 1 and items == sorted(items)
 
 
+def test_lookups_read_stored_tables_by_key(spark, data_dir, tmp_path, capsys):
+    root = str(data_dir / "sf0.001")
+    histories.build_listening_histories(spark, root, out=str(tmp_path))
+    lookups = {"history_session_item": (histories.lookup_session_item, "session_id,338"),
+               "history_user_session": (histories.lookup_user_session, "user_id,39"),
+               "history_song_listeners": (histories.lookup_song_listeners, "song,")}
+    for name, (lookup, key) in lookups.items():
+        stored = lookup(spark, root, table=str(tmp_path / name))
+        assert stored.collect() == lookup(spark, root).collect()
+        stored.explain()
+        plan = capsys.readouterr().out
+        assert f"EqualTo({key}" in plan and "activity_log" not in plan
+
+
 def test_tennis_model_writes_profiles_types_and_answers(spark, data_dir, tmp_path):
     model.build_tennis_model(spark, str(data_dir / "sf0.001"), out=str(tmp_path))
     for name in ("profile_before", "profile_after", "column_types"):
