@@ -41,7 +41,7 @@ _SLICE = 1 << 20
 def describe(text: str | None) -> np.ndarray | None:
     """Unit vector of hashed byte pairs and triples, or None for a text without a letter."""
     letters = _NOT_LETTERS.sub(" ", (text or "").lower())
-    if not letters.strip():
+    if not any(map(str.isalpha, letters)):  # numerals such as fractions are left in, but are no letters
         return None
     codes = np.frombuffer(f" {letters} ".encode(), np.uint8)
     counts = np.zeros(DIMENSIONS)

@@ -4,8 +4,8 @@ Every document is measured (words, symbols, repeated lines, repeated word window
 The limits are not fixed numbers: each language and source gets its own, read from
 quantile sketches of its documents. A sketch is a few kilobytes whatever the group's
 size and is combined before the shuffle, so a source holding a third of the corpus
-costs no more than any other. Sketches of small groups are merged with the rest of
-their language. Everything runs as DataFrame expressions.
+costs no more than any other. The fewer documents a source has, the more weight its
+limits give to the whole language. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -23,12 +23,16 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 3
 MIN_WORDS = 50
-# A limit lies this many times the distance between median and upper quartile above the median ...
+# A limit lies this many times the distance between median and upper quantile above the median.
 SPREADS = 8.0
-# ... and at least this far above it, so that groups of equal documents tolerate small deviations.
-LEAST_SLACK = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.2, "word_length": 2.0}
-# Groups with fewer measured documents use the sketches of their whole language.
-MIN_GROUP = 200
+# Measure -> its upper quantile. Junk can't move the upper quartile until it is a quarter of a
+# source. Repetition is rare in most texts, so only the upper tenth shows how much is usual.
+UPPER = {"symbol_share": 0.75, "dup_line_share": 0.9, "repeat_share": 0.9, "word_length": 0.75}
+# What any document may have beyond its limit, so that one short list or refrain rejects no text:
+# symbols, repeated lines, repeated words, and characters a word.
+TOLERANCE = {"symbol_share": 10, "dup_line_share": 3, "repeat_share": 30, "word_length": 0.5}
+# A source with this many documents has limits halfway between its own and those of its language.
+EVEN_WEIGHT = 50
 
 
 def measure(df: DataFrame, text: str = "text") -> DataFrame:
@@ -74,50 +78,49 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def _shares() -> dict[str, Column]:
-    return {"symbol_share": F.col("n_symbols") / F.col("word_chars"),
-            "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
-            "repeat_share": F.col("n_repeat_words") / F.col("n_words"),
-            "word_length": F.col("word_chars") / F.col("n_words")}
+def _measures() -> dict[str, tuple[Column, Column]]:
+    """Measure -> (amount, size that it is taken as a share of)."""
+    return {"symbol_share": (F.col("n_symbols"), F.col("word_chars")), "dup_line_share": (F.col("n_dup_lines"), F.col("n_lines")),
+            "repeat_share": (F.col("n_repeat_words"), F.col("n_words")), "word_length": (F.col("word_chars") / F.col("n_words"), F.lit(1))}
 
 
-def limits(measured: DataFrame, language: str = "lang", source: str = "source",
-           spreads: float = SPREADS) -> DataFrame:
-    """One row per (language, source) with the highest accepted value of each share.
+def limits(measured: DataFrame, language: str = "lang", source: str = "source", spreads: float = SPREADS) -> DataFrame:
+    """One row per (language, source) with the highest usual value of each measure.
 
-    Only documents that pass the base rules are sketched. Null languages and sources
-    form groups of their own.
+    Medians and upper quantiles are those of the source, averaged with those of its
+    language; the weight of the source grows with its documents. Only documents that pass
+    the base rules are sketched. Null languages and sources form groups of their own.
     """
-    names = list(LEAST_SLACK)
-    passed = measured.where(~base_failed()).select(language, source, *[c.alias(n) for n, c in _shares().items()])
+    passed = measured.where(~base_failed()).select(language, source, *[(n / size).alias(name) for name, (n, size) in _measures().items()])
     by_source = passed.groupBy(language, source).agg(
-        F.count(F.lit(1)).alias("__n"), *[F.kll_sketch_agg_double(n).alias(n) for n in names])
+        F.count(F.lit(1)).alias("__n"), *[F.kll_sketch_agg_double(n).alias(n) for n in UPPER])
     by_language = (by_source.groupBy(F.col(language).alias("__language"))
-                   .agg(*[F.kll_merge_agg_double(n).alias(f"__{n}") for n in names]))
+                   .agg(*[F.kll_merge_agg_double(n).alias(f"__{n}") for n in UPPER]))
     both = by_source.join(by_language, F.col(language).eqNullSafe(F.col("__language")))
-    out = {}
-    for n in names:
-        sketch = F.when(F.col("__n") >= MIN_GROUP, F.col(n)).otherwise(F.col(f"__{n}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        out[f"max_{n}"] = middle + F.greatest(spreads * (upper - middle), F.lit(LEAST_SLACK[n]))
-    return both.select(language, source, *[c.alias(n) for n, c in out.items()])
+    weight = F.col("__n") / (F.col("__n") + EVEN_WEIGHT)
+    out = []
+    for name, rank in UPPER.items():
+        middle, upper = (weight * F.kll_sketch_get_quantile_double(name, F.lit(q))
+                         + (1 - weight) * F.kll_sketch_get_quantile_double(f"__{name}", F.lit(q)) for q in (0.5, rank))
+        out.append((middle + spreads * (upper - middle)).alias(f"max_{name}"))
+    return both.select(language, source, *out)
 
 
 def judge(measured: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents.
 
-    A document is kept when it passes the base rules and none of its shares exceeds the
-    limit of its language and source. ``measured`` is read twice: pass written data.
+    A document is kept when it passes the base rules and exceeds no limit of its language
+    and source by more than the tolerance. ``measured`` is read twice: pass written data.
     """
     bounds = limits(measured, language, source).select(
-        F.col(language).alias("__language"), F.col(source).alias("__source"), *[f"max_{n}" for n in LEAST_SLACK])
+        F.col(language).alias("__language"), F.col(source).alias("__source"), *[f"max_{n}" for n in UPPER])
     joined = measured.join(bounds, F.col(language).eqNullSafe(F.col("__language"))
                            & F.col(source).eqNullSafe(F.col("__source")), "left")
     within = F.lit(True)
-    for n, share in _shares().items():
-        within = within & F.coalesce(share <= F.col(f"max_{n}"), F.lit(True))
+    for name, (amount, size) in _measures().items():
+        within = within & F.coalesce(amount <= F.col(f"max_{name}") * size + TOLERANCE[name], F.lit(True))
     return (joined.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & within})
-            .drop("__language", "__source", *[f"max_{n}" for n in LEAST_SLACK]))
+            .drop("__language", "__source", *[f"max_{n}" for n in UPPER]))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ A payload travels as rows of (record id, chunk number, chunk), so no task has to
 whole record. The writer compresses each record as it arrives. The reader takes the same
 chunks from the archive and carries the digest and length so far with each one; on the
 last chunk they are those of the whole payload and are compared with the record's header.
+Archives are read side by side, each by a task of its own.
 
 Of several records with equal payloads only the first is stored; the others are written
 as revisits that refer to it. Archives lie in the folder given (local, or any store that
@@ -81,13 +82,16 @@ def write_archives(df: DataFrame, folder: str, key: str, payload: str, uri: str
     records = df.select(F.col(key).alias("__key"), body.alias("body"), F.sha2(body, 256).alias("digest"),
                         F.octet_length(body).cast("long").alias("payload_bytes"),
                         (F.col(uri) if uri else F.lit(None)).cast("string").alias("target_uri"))
-    joined = records.join(find_revisits(records, "__key"), ["__key", "digest"], "left")
-    count = F.when(F.col("refers_to").isNull(), F.ceil(F.col("payload_bytes") / CHUNK)).otherwise(0)
-    numbers = F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1)
-    chunks = joined.withColumn("chunk_no", F.explode(numbers.cast("array<int>"))).select(
+    # Payloads are cut before the join, so that no shuffle or sort holds a whole one.
+    numbers = F.sequence(F.lit(0), F.greatest(F.ceil(F.col("payload_bytes") / CHUNK), F.lit(1)) - 1)
+    cut = records.withColumn("__row", F.monotonically_increasing_id()).select(
+        "*", F.explode(numbers.cast("array<int>")).alias("chunk_no")).withColumn(
+        "chunk", F.substring("body", F.col("chunk_no") * CHUNK + 1, F.lit(CHUNK))).drop("body")
+    joined = cut.join(find_revisits(records, "__key"), ["__key", "digest"], "left")
+    chunks = joined.where(F.col("refers_to").isNull() | (F.col("chunk_no") == 0)).sortWithinPartitions("__key", "__row", "chunk_no").select(
         F.coalesce(F.col("__key").cast("string"), F.lit("")).alias("record_id"), "target_uri",
         F.col("refers_to").cast("string").alias("refers_to"), "digest", "payload_bytes", "chunk_no",
-        F.when(F.col("refers_to").isNull(), F.substring("body", F.col("chunk_no") * CHUNK + 1, F.lit(CHUNK))).alias("chunk"))
+        F.when(F.col("refers_to").isNull(), F.col("chunk")).alias("chunk"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _filesystem(folder)
@@ -195,7 +199,9 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                     if rows:
                         yield _batch(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(run, _RECORDS)
+    # Paths are tiny, so without a number of ranges all archives would be merged into one task.
+    count = max(archives.count(), 1)
+    return archives.select("path").repartitionByRange(count, "path").mapInArrow(run, _RECORDS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -210,5 +216,5 @@ def archived_pages(spark: SparkSession, root: str, folder: str | None = None) ->
     pages = read_table(spark, root, "pages").select("page_id", "url", F.col("html").cast("binary").alias("html"))
     archives = write_archives(pages, folder, "page_id", "html", "url")
     return read_archives(archives, folder, payloads=False).where("last").select(
-        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"))
+        F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").try_cast("long").alias("refers_to"))

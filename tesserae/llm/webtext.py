@@ -6,7 +6,9 @@ footers, scripts) are left out at once. The ratio of characters to tags is smoot
 neighbouring lines of the whole page with a Gaussian, and lines above the threshold mark
 the regions that hold the content. Such a region is returned whole, so short paragraphs
 between long ones stay. What a page says about its parts is a hint that changes their
-ratio: text in an article counts more, text in a part named like an advert or a sidebar less.
+ratio: text in an article counts more, text in a part named like a sidebar less. Parts named
+as comments, notices or adverts are left out, unless they turn out to hold the story: its
+heading, its article or the page's main element.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ LEFT_OUT_WORDS = frozenset("ad ads advert adverts advertisement advertising spon
                            "navigation menu breadcrumb breadcrumbs footer sidebar cookie cookies consent gdpr notice banner "
                            "popup modal newsletter subscribe subscription login signup search share sharing social related "
                            "recommended comment comments disqus pagination pager toolbar widget complementary contentinfo".split())
+# Words among them for parts that never hold the story beside its heading, however long they are.
+NEVER_STORY = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr "
+                        "notice popup modal newsletter comment comments disqus".split())
 HEADER_WORDS = frozenset("header masthead topbar".split())
 ARTICLE = frozenset(("article", "main"))
 REGION = frozenset("article main section div td body".split())
@@ -44,21 +49,27 @@ ARTICLE_HINT, LEFT_OUT_HINT = 4.0, 0.25
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region, hint) for each block of text."""
+    """Collects (text, tags, region, hint, part) for each block of text.
+
+    ``part`` numbers the innermost part named as no story, or is 0; ``wrappers`` has the
+    parts that hold the story all the same.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, float]] = []
-        # tag, region, left out, in an article, named as something else
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        self.lines: list[tuple[str, int, int, float, int]] = []
+        # tag, region, left out, in an article, named as something else, part
+        self.open: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, False, False, False, 0)]
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.regions = self.parts = 0
+        self.wrappers = {0}
+        self.story_begun = False
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, region, _, article, marked = self.open[-1]
-            self.lines.append((text, self.tags, region, LEFT_OUT_HINT if marked else ARTICLE_HINT if article else 1.0))
+            _, region, _, article, marked, part = self.open[-1]
+            self.lines.append((text, self.tags, region, LEFT_OUT_HINT if marked else ARTICLE_HINT if article else 1.0, part))
             self.tags = 0
         self.text = []
 
@@ -70,7 +81,7 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, region, left_out, article, marked = self.open[-1]
+        _, region, left_out, article, marked, part = self.open[-1]
         starts = tag in REGION and (marked or not article)
         if not left_out and tag not in ("html", "body"):
             named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORD.findall(v.lower())}
@@ -81,10 +92,17 @@ class _Lines(HTMLParser):
                 starts, marked = starts or marked, False
             elif named & LEFT_OUT_WORDS and tag != "h1":
                 starts = marked = True
+                if named & NEVER_STORY:
+                    self.parts += 1
+                    part = self.parts
+            if not left_out and (tag == "main" or tag in ("article", "h1") and not self.story_begun):
+                # An article or heading after the story's own is that of a comment or advert.
+                self.wrappers.update(entry[5] for entry in self.open)
+                self.story_begun = tag != "main"
         if starts:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, region, left_out, article or tag in ARTICLE, marked))
+        self.open.append((tag, region, left_out, article or tag in ARTICLE, marked, part))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -117,7 +135,7 @@ def main_text(html: str | None) -> str:
         parser.rawdata = ""  # the page ends within a tag
     parser.close()
     parser._end_line()
-    lines = parser.lines
+    lines = [line[:4] for line in parser.lines if line[4] in parser.wrappers]
     if not lines:
         return ""
     own = np.array([hint * len(text) / max(tags, 1) for text, tags, _, hint in lines], float)
