@@ -40,6 +40,10 @@ BUCKET_BYTES = 8 << 20
 # Prefixes with a larger share of all words are split. There can be no more than 1 / HOT_SHARE of them.
 HOT_SHARE = 1e-4
 HOT_SAMPLE_BYTES = 32 << 20
+# A prefix seen less often in one block says nothing about its share of the text.
+HOT_LEAST = 50
+# Parts of a language that are ranked on their own first, so that no task sorts all of its phrases.
+RANKED_PARTS = 64
 END = "\n"
 
 
@@ -104,7 +108,7 @@ def _find_hot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, _, hashes, elements, counts in _blocks(batches):
         prefix, at = np.unique(_prefix_hash(hashes, elements), return_inverse=True)
         n = np.bincount(at, counts).astype(np.int64)
-        seen = n >= HOT_SHARE / 4 * n.sum()
+        seen = n >= max(HOT_SHARE / 4 * n.sum(), HOT_LEAST)
         yield pa.RecordBatch.from_arrays([pa.array(prefix[seen].view(np.int64)), pa.array(n[seen])], ["prefix", "n"])
 
 
@@ -205,9 +209,10 @@ def find_collocations(counts: DataFrame, top: int = TOP, subsumed: int = SUBSUME
         cuts = cuts.join(parts.select("lang", F.col("phrase").alias(side), F.col("n").alias(count)), ["lang", side])
     lowest = (cuts.withColumn("score", _score("a", "l", "r")).groupBy("lang", "phrase", "a")
               .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = (lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
+    best = lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("words = 0").select("lang", "n")
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
