@@ -32,7 +32,7 @@ UPPER = {"symbol_share": 0.75, "dup_line_share": 0.9, "repeat_share": 0.9, "word
 # symbols, repeated lines, repeated words, and characters a word.
 TOLERANCE = {"symbol_share": 10, "dup_line_share": 3, "repeat_share": 30, "word_length": 0.5}
 # A source with this many documents has limits halfway between its own and those of its language.
-EVEN_WEIGHT = 50
+EVEN_WEIGHT = 10
 
 
 def measure(df: DataFrame, text: str = "text") -> DataFrame:
