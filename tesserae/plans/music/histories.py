@@ -63,14 +63,16 @@ TABLES = {
 }
 
 
+def laid_out(df: DataFrame, partition_key: list[str], clustering: list[str]) -> DataFrame:
+    """Ranges include the clustering key, so one very active user fills several files."""
+    return df.repartitionByRange(*partition_key, *clustering).sortWithinPartitions(*partition_key, *clustering)
+
+
 def _write_table(df: DataFrame, name: str, partition_key: list[str], clustering: list[str],
                  path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     target = path or scratch_path(spark, name)
-    # Ranges include the clustering key, so one very active user fills several files.
-    (df.repartitionByRange(*partition_key, *clustering)
-     .sortWithinPartitions(*partition_key, *clustering)
-     .write.parquet(target))
+    laid_out(df, partition_key, clustering).write.parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 
 

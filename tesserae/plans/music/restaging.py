@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tesserae.plans.music.staging import stage_events
 from tesserae.plans.output import write_and_read
 from tesserae.schemas import STAGING_EVENTS_SPEC, TableSpec
-from tesserae.sinks.tables import load_dimension, qualified
+from tesserae.sinks.tables import load_dimension, qualified, replace_partitions
 
 # What each staged day holds: rows, and two sums of row hashes.
 STAGED_DAYS = TableSpec("staged_days", T.StructType([
@@ -53,13 +53,7 @@ def restage_changed_days(log: DataFrame, database: str) -> DataFrame:
 
     written = days.where("change IN ('new', 'changed')").select(F.col("day").alias("load_date"))
     rows = staged.join(written, "load_date", "left_semi").select(*STAGING_EVENTS_SPEC.schema.names)
-    mode = "spark.sql.sources.partitionOverwriteMode"
-    configured = spark.conf.get(mode)
-    spark.conf.set(mode, "dynamic")  # replace the days that have rows, and no others
-    try:
-        rows.hint("rebalance", "load_date").write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(mode, configured)
+    replace_partitions(rows, database, STAGING_EVENTS_SPEC)
     for row in days.where("change = 'deleted'").select("day").collect():
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (load_date = DATE '{row.day}')")
     load_dimension(held.where("rows > 0"), database, STAGED_DAYS)

@@ -48,8 +48,12 @@ def songplays_matched(log: DataFrame, catalog: DataFrame, epoch_ms: bool = False
     ).distinct()
 
 
-def songplays_all(log: DataFrame, catalog: DataFrame, id_name: str = "songplay_id") -> DataFrame:
-    """Every play row, repeats kept, left-joined on title, artist and whole-second duration."""
+def songplays_all(log: DataFrame, catalog: DataFrame, id_name: str = "songplay_id",
+                  keep_match: bool = False) -> DataFrame:
+    """Every play row, repeats kept, left-joined on title, artist and whole-second duration.
+
+    With ``keep_match`` the play's own song, artist and whole length are carried along.
+    """
     songs = catalog.select("title", "artist_name", round_to_whole("duration").alias("whole_duration"),
                            "song_id", "artist_id")
     p = (plays(log).select("ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist",
@@ -64,6 +68,7 @@ def songplays_all(log: DataFrame, catalog: DataFrame, id_name: str = "songplay_i
         "level", "song_id", "artist_id",
         F.col("sessionId").cast("int").alias("session_id"),
         "location", F.col("userAgent").alias("user_agent"),
+        *(["song", "artist", "whole_length"] if keep_match else []),
     )
 
 

@@ -183,7 +183,7 @@ def rank_at_match(spark: SparkSession, root: str) -> DataFrame:
     return rankings_as_of(load_matches(spark, root), load_rankings(spark, root))
 
 
-def player_season_dashboard(spark: SparkSession, root: str) -> DataFrame:
+def season_dashboard(matches: DataFrame, players: DataFrame, rankings: DataFrame) -> DataFrame:
     """Results, titles and ranking development of every player, season by season.
 
     A season counts for a player with any match or ranking in it. Walkovers count for
@@ -197,16 +197,16 @@ def player_season_dashboard(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.col("winner_id").alias("player_id"), played.alias("won"), no.alias("lost"), final.alias("title"),
                  (played & top10).alias("top10")),
         F.struct(F.col("loser_id").alias("player_id"), no.alias("won"), played.alias("lost"), no.alias("title"), no.alias("top10")))
-    results = (distinct_matches(load_matches(spark, root)).select(season("tourney_date"), F.inline(sides))
+    results = (distinct_matches(matches).select(season("tourney_date"), F.inline(sides))
                .groupBy("player_id", "season")
                .agg(F.count_if("won").alias("wins"), F.count_if("lost").alias("losses"),
                     F.count_if("title").alias("titles"), F.count_if("top10").alias("top10_wins")))
     last = F.max(F.struct("ranking_date", (-F.col("rank")).alias("r")))
-    ranks = (load_rankings(spark, root).where(F.col("rank").isNotNull())
+    ranks = (rankings.where(F.col("rank").isNotNull())
              .groupBy(F.col("player").alias("player_id"), season("ranking_date"))
              .agg(F.min("rank").alias("best_rank"), (-last["r"]).alias("year_end_rank")))
     before = ranks.select("player_id", (F.col("season") + 1).alias("season"), F.col("year_end_rank").alias("before"))
-    names = (load_players(spark, root).groupBy(F.col("playerId").alias("player_id"))
+    names = (players.groupBy(F.col("playerId").alias("player_id"))
              .agg(F.min(F.struct("firstName", "lastName", "country")).alias("p")))
     return (results.join(ranks, ["player_id", "season"], "full").where("player_id IS NOT NULL AND season IS NOT NULL")
             .join(before, ["player_id", "season"], "left").join(names, "player_id", "left")
@@ -214,3 +214,33 @@ def player_season_dashboard(spark: SparkSession, root: str) -> DataFrame:
                     F.col("p.country").alias("country"),
                     *[F.coalesce(c, F.lit(0)).alias(c) for c in ("wins", "losses", "titles", "top10_wins")],
                     "best_rank", "year_end_rank", (F.col("before") - F.col("year_end_rank")).alias("rank_change")))
+
+
+def player_season_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The season table behind a player dashboard, over all matches and rankings."""
+    return season_dashboard(load_matches(spark, root), load_players(spark, root), load_rankings(spark, root))
+
+
+# ---------------------------------------------------------------- tournaments
+
+# From the first round to the final; RR is a round robin.
+ROUNDS = ("RR", "R128", "R64", "R32", "R16", "QF", "SF", "F")
+
+
+def player_tournament_record(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's editions, furthest round, titles, wins and losses at every tournament.
+
+    Editions belong together by name, ignoring letter case and white space around it.
+    Walkovers count for everything but wins and losses. Sides without a player are left out.
+    """
+    played, final = ~F.col("score").eqNullSafe("W/O"), F.col("round").eqNullSafe("F")
+    step = F.nullif(F.array_position(F.array(*map(F.lit, ROUNDS)), F.col("round")), F.lit(0))
+    m = distinct_matches(load_matches(spark, root)).withColumns({
+        "tournament": F.lower(F.regexp_replace("tourney_name", r"^\s+|\s+$", "")), "step": step, "played": played, "final": final})
+    return (_sides(m, "tourney_id", "tournament", "step", "played", "final").where(F.col("player_id").isNotNull())
+            .groupBy("player_id", "tournament")
+            .agg(F.count_distinct("tourney_id").alias("editions"), F.max("step").alias("step"),
+                 F.count_if(F.col("won") & F.col("final")).alias("titles"), F.count_if(F.col("won") & F.col("played")).alias("wins"),
+                 F.count_if(~F.col("won") & F.col("played")).alias("losses"))
+            .select("player_id", "tournament", "editions", F.get(F.array(*map(F.lit, ROUNDS)), F.col("step").cast("int") - 1).alias("best_round"),
+                    "titles", "wins", "losses"))

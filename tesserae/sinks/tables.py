@@ -104,6 +104,33 @@ def load_dimension(df: DataFrame, database: str, spec: TableSpec,
     return name
 
 
+def replace_partitions(df: DataFrame, database: str, spec: TableSpec) -> str:
+    """Replace the partitions of a table that ``df`` holds rows for, and no others.
+
+    They are swapped in when all are written, so ``df`` may read the table itself.
+    """
+    spark, mode = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    configured = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        return load_dimension(df.hint("rebalance", *spec.partition_by), database, spec)
+    finally:
+        spark.conf.set(mode, configured)
+
+
+def replace_table(df: DataFrame, database: str, table: str) -> str:
+    """Store ``df`` as the whole content of a table, which it may read itself.
+
+    The old content stays until the new one is complete under the name ``<table>__new``.
+    """
+    spark, name, new = df.sparkSession, qualified(database, table), qualified(database, f"{table}__new")
+    spark.sql(f"DROP TABLE IF EXISTS {new}")
+    df.write.format("parquet").saveAsTable(new)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    return name
+
+
 def upsert_by_key(current: DataFrame | None, updates: DataFrame, key: Sequence[str],
                   order: Sequence[Column | str]) -> DataFrame:
     """Rows keyed by ``key`` where the last write wins, the last being the largest ``order``.
