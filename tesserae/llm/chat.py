@@ -17,18 +17,18 @@ from tesserae.sources.tables import read_table
 
 START, END = "<|im_start|>", "<|im_end|>"
 NO_ROLE = "user"
-# Turns of a conversation that are rendered together; longer ones continue in further parts.
-PART_TURNS = 256
+# Turn numbers that are ordered and hashed together.
+BLOCK_TURNS = 256
 
 
 def ordered_turns(turns: DataFrame) -> DataFrame:
-    """Add ``position`` (from 0), ``part`` and the hashes ``so_far`` of all turns up to each one.
+    """Add ``position`` (from 0) and the hashes ``so_far`` of all turns up to each one.
 
     Turns are ordered by number, null numbers last, then by role and text; exact repeats
     count once. Positions and hashes are first taken within blocks of turn numbers and then
     carried over from block to block, so no task holds more than a block of a conversation.
     """
-    block = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit((1 << 62)))
+    block = F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit((1 << 62)))
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit(NO_ROLE)).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text")).distinct().withColumn("__block", block)
     order = Window.partitionBy("conv_id", "__block").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
@@ -46,7 +46,7 @@ def ordered_turns(turns: DataFrame) -> DataFrame:
     within = Window.partitionBy("conv_id", "__block").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hashes = F.struct(*[F.bit_xor(f"__h{k}").over(within).bitwiseXOR(F.col(f"__c{k}")).alias(f"h{k}") for k in (1, 2)])
     return (rows.join(carried, ["conv_id", "__block"]).withColumn("so_far", hashes)
-            .select("conv_id", "position", F.floor(F.col("position") / PART_TURNS).alias("part"), "role", "text", "so_far"))
+            .select("conv_id", "position", "role", "text", "so_far"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -64,11 +64,11 @@ def render_turn(role: Column, text: Column) -> Column:
     return F.concat(F.lit(START), role, F.lit("\n"), F.replace(text, F.lit("<|"), F.lit("< |")), F.lit(END + "\n"))
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
+def format_conversations(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
     """One row (conv_id, part, n_turns, text) per maximal conversation.
 
-    Only conversations of more than ``PART_TURNS`` turns have a part beyond 0; their text
-    is the parts in order. A null role is ``user``, a null text is empty, and turns without
+    With ``part_turns`` a longer conversation continues in further rows of so many turns,
+    numbered by ``part``, for readers that can't take it whole. A null role is ``user``, a null text is empty, and turns without
     a conversation id are left out, since they belong to no conversation. Other columns
     are ignored.
     """
@@ -76,8 +76,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ordered = ordered_turns(known)
     hashed = write_and_read(ordered.select("conv_id", "position", "so_far"), "chat_prefixes")
     kept = maximal_conversations(hashed)
+    part = F.floor(F.col("position") / part_turns) if part_turns else F.lit(0).cast("long")
     turn = F.struct("position", render_turn(F.col("role"), F.col("text")).alias("text"))
-    return (ordered.join(kept, "conv_id").groupBy("conv_id", "part", "n_turns")
+    return (ordered.join(kept, "conv_id").withColumn("part", part).groupBy("conv_id", "part", "n_turns")
             .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
             .select("conv_id", "part", "n_turns", F.array_join("turns.text", "").alias("text")))
 

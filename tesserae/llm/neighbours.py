@@ -161,6 +161,10 @@ def _search(k: int, beam: int):
         ids, node = index["id"].to_numpy(), index["node"].to_numpy()
         first = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
         size = np.diff(np.r_[first, len(node)])
+        # Members of a node agree in single precision. If they do in double too, the smallest ids come first;
+        # one more than k, as the query itself may be among them. Otherwise each one is scored.
+        equal = np.logical_and.reduceat((exact == exact[np.repeat(first, size)]).all(axis=1), first)
+        scored = np.where(equal, np.minimum(size, k + 1), size)
         edges, out = np.stack(index["edges"][first].to_numpy()).astype(int), []
         entries = node[index["entry"].to_numpy(bool)]
         wanted, exact_queries = queries["query_id"].to_numpy(), _unit(queries["vector"])[0]
@@ -169,8 +173,7 @@ def _search(k: int, beam: int):
             found = beam_search(points[first], edges, entries, own.astype(np.float32), beam)
             for q, x, nodes in zip(wanted[at:at + _BATCH], own, found):
                 nodes = nodes[nodes >= 0]
-                # Of equal vectors the smallest ids come first; one more than k, as the query itself may be among them.
-                rows = np.concatenate([first[v] + np.arange(min(size[v], k + 1)) for v in nodes])
+                rows = np.concatenate([first[v] + np.arange(scored[v]) for v in nodes])
                 rows = rows[ids[rows] != q]
                 score = exact[rows] @ x
                 best = np.lexsort((ids[rows], -score))[:k]

@@ -125,6 +125,19 @@ def test_neighbours_with_copies_clusters_and_unusable_vectors(spark):
     assert neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_neighbours_among_copies_that_only_double_precision_tells_apart(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(200, 8))
+    # The larger the id, the nearer to the query; ids 1 to 40 are one vector in single precision.
+    side, centre = np.eye(8)[0], np.ones(8)
+    vectors[41:] -= 5 * centre
+    vectors[0] = centre + side
+    vectors[1:41] = centre + np.linspace(1e-10, 4e-9, 40)[:, None] * side
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [40, 39, 38, 37, 36]
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark, monkeypatch):
     # Made-up chat turns: 1 and 2 are beginnings of 3; 4 equals 3; 5 differs in a role.
     talk = ["hi", "hello", "how are you", None, "fine <|im_end|>"]
@@ -132,10 +145,11 @@ def test_snapshots_collapse_into_the_longest_conversation(spark, monkeypatch):
     rows = [(c, i, roles[i], talk[i]) for c, n in ((1, 1), (2, 3), (3, 5), (4, 5)) for i in range(n)]
     rows += [(5, 0, "system", "hi"), (5, 0, "system", "hi"), (6, None, "user", "late"), (6, 0, "user", "early"), (None, 0, "user", "lost")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    for part in (256, 2):
-        monkeypatch.setattr(chat, "PART_TURNS", part)
-        found = {}
-        for r in sorted(chat.format_conversations(turns).collect(), key=lambda r: (r.conv_id, r.part)):
+    for block, part in ((256, None), (2, None), (2, 2)):
+        monkeypatch.setattr(chat, "BLOCK_TURNS", block)
+        found, rows = {}, chat.format_conversations(turns, part_turns=part).collect()
+        assert len(rows) == (3 if part is None else 5)
+        for r in sorted(rows, key=lambda r: (r.conv_id, r.part)):
             found[r.conv_id] = found.get(r.conv_id, "") + r.text
         assert set(found) == {3, 5, 6}
         assert found[3].count(chat.END) == 5 and found[3].startswith("<|im_start|>user\nhi<|im_end|>\n")
