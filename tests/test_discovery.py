@@ -8,6 +8,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from tesserae.operators import similarity
 from tesserae.operators.similarity import similar_texts
 from tesserae.plans.music import approx, common, restaging
 from tesserae.plans.music.sequences import song_sequences
@@ -40,6 +41,20 @@ def test_similar_texts_are_all_found(spark):
         assert {(r.left_text, r.right_text): r.similarity for r in found} == want and len(found) == len(want)
 
 
+def test_pieces_of_texts_are_not_broadcast(spark, monkeypatch):
+    plans = []
+    write = similarity.write_and_read
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(similarity, "write_and_read", noted)
+    texts = spark.sql("SELECT * FROM VALUES ('silver moon'), ('golden river') AS names(text)")
+    assert similar_texts(texts, texts, 0.7).count() == 2
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def test_minimal_keys_equal_brute_force(spark):
     draw = random.Random(2)
     for rows in (0, 1, 12, 40):
