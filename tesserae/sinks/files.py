@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of one CSV file at most.
+CSV_ROWS = 200_000
+
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write Parquet; by default fail if the path exists."""
@@ -34,10 +37,11 @@ def sink_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> st
     """Write CSV with a header and every field quoted.
 
     Embedded quotes are doubled, values keep their white space, and every non-text
-    column is written as text first so numbers use their plain decimal form.
+    column is written as text first so numbers use their plain decimal form. Files are
+    kept small, as one with line breaks in its values can only be read by a single task.
     """
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    (text.write.mode(mode).option("header", True).option("quoteAll", True)
+    (text.write.mode(mode).option("maxRecordsPerFile", CSV_ROWS).option("header", True).option("quoteAll", True)
      .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path))
     return path

@@ -8,6 +8,7 @@ from pyspark.sql import Row
 from tesserae.plans.music import activity, audience, histories, pipelines, reports, star
 from tesserae.quality.checks import QualityCheckError, check_min_rows, check_non_empty, check_primary_key, raise_on_failure
 from tesserae.schemas import ACTIVITY_LOG, SONG_CATALOG
+from tesserae.sinks import files as csv_files
 
 BASE = dict(artist=None, auth="Logged In", firstName="Ann", gender="F", lastName="Lee", length=None, level="free",
             location="Town, ST", method="PUT", page="Home", registration=1.5e12, song=None, status=200,
@@ -24,6 +25,14 @@ def catalog(spark, rows):
                                    r["title"], r["duration"], 0) for r in rows], SONG_CATALOG)
 
 
+def test_csv_export_is_split_into_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "CSV_ROWS", 2)
+    rows = [(i, f"line\nbreak \"{i}\"") for i in range(5)]
+    back = pipelines.export_csv(spark.createDataFrame(rows, "id int, text string").coalesce(1), str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("part-*"))) == 3
+    assert sorted((int(r.id), r.text) for r in back.collect()) == rows
+
+
 def test_three_part_match_uses_whole_seconds(spark):
     # Made-up plays: lengths 200.4 and 200.5 against a catalogue duration of 200.1.
     log = log_rows(spark, [
