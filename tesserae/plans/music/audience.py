@@ -47,12 +47,16 @@ def similar_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """For every artist, the ``k`` artists most often heard in the same sessions.
 
     Similarity is the share of sessions holding both artists among those holding either.
-    Re-sent events count once, as first delivered.
+    Re-sent events count once, as first delivered. Pairs are counted by the artists' numbers,
+    which follow the order of their names.
     """
     events = once_per_position(load_log(spark, root).select("sessionId", "itemInSession", "file_date", "page", "artist"))
     held = plays(events).where(F.col("artist").isNotNull()).select("sessionId", "artist").distinct()
     held = write_and_read(held, "session_artists")
-    sessions = held.groupBy("artist").agg(F.count(F.lit(1)).alias("sessions"))
+    artists = write_and_read(held.groupBy("artist").agg(F.count(F.lit(1)).alias("sessions")).orderBy("artist")
+                             .withColumn("number", F.monotonically_increasing_id()), "numbered_artists")
+    names, sessions = artists.select("number", "artist"), artists.select("number", "sessions")
+    held = held.join(artists, "artist").select("sessionId", F.col("number").alias("artist"))
     x, y = held.alias("x"), held.alias("y")
     shared = (x.join(y, (F.col("x.sessionId") == F.col("y.sessionId")) & (F.col("x.artist") < F.col("y.artist")))
               .groupBy(F.col("x.artist").alias("a"), F.col("y.artist").alias("b")).agg(F.count(F.lit(1)).alias("shared_sessions")))
@@ -62,5 +66,7 @@ def similar_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     both = F.array(F.struct(F.col("a").alias("artist"), F.col("b").alias("similar_artist")),
                    F.struct(F.col("b").alias("artist"), F.col("a").alias("similar_artist")))
     best = Window.partitionBy("artist").orderBy(F.desc("similarity"), F.desc("shared_sessions"), "similar_artist")
-    return (scored.select(F.inline(both), "shared_sessions", "similarity").withColumn("place", F.row_number().over(best))
-            .where(F.col("place") <= k).drop("place"))
+    nearest = (scored.select(F.inline(both), "shared_sessions", "similarity").withColumn("place", F.row_number().over(best))
+               .where(F.col("place") <= k))
+    return (nearest.join(names.toDF("artist", "name"), "artist").join(names.toDF("similar_artist", "similar_name"), "similar_artist")
+            .select(F.col("name").alias("artist"), F.col("similar_name").alias("similar_artist"), "shared_sessions", "similarity"))
