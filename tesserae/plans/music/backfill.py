@@ -33,7 +33,8 @@ def store_plays(log: DataFrame, database: str, location: str | None = None) -> N
     """Store every play as one without a song, replacing the fact."""
     spark = log.sparkSession
     reset_tables(spark, database, [STORED_SONGPLAYS], location=location)
-    rows = songplays_all(log, spark.createDataFrame([], SONG_CATALOG), keep_match=True)
+    no_songs = spark.createDataFrame([], SONG_CATALOG).where(F.lit(False))  # known to be empty, so nothing is joined
+    rows = songplays_all(log, no_songs, keep_match=True)
     load_dimension(rows.withColumns({"lead": F.lit(True), "delivery": F.lit(NO_SONG)}), database, STORED_SONGPLAYS, mode="append")
 
 
@@ -53,18 +54,20 @@ def add_songs(songs: DataFrame, database: str, delivery: str) -> DataFrame:
                      F.col("song_id").alias("new_song"), F.col("artist_id").alias("new_artist"))
         .dropna(subset=MATCH).withColumn("record", F.monotonically_increasing_id()), "delivered_songs")
     firsts = records.groupBy(*MATCH).agg(F.min("record").alias("first"))
+    waiting = fact().where(F.col("delivery") == NO_SONG)
     if fact().where(F.col("delivery") == delivery).isEmpty():
         found = fact().where("lead").join(records.join(firsts, MATCH), MATCH)
         load_dimension(found.withColumns({
             "song_id": F.col("new_song"), "artist_id": F.col("new_artist"), "delivery": F.lit(delivery),
             "lead": (F.col("delivery") == NO_SONG) & (F.col("record") == F.col("first"))}), database, STORED_SONGPLAYS, mode="append")
-    waiting = fact().where(F.col("delivery") == NO_SONG)
-    still = waiting.join(firsts, MATCH, "left_anti")
-    left = still.count()
-    if left == 0:
+        # Each play that had no song has one lead row now.
+        matched = fact().where((F.col("delivery") == delivery) & F.col("lead")).count()
+    else:
+        matched = waiting.join(firsts, MATCH, "left_semi").count()
+    if matched == waiting.count():
         spark.sql(f"ALTER TABLE {qualified(database, STORED_SONGPLAYS.name)} DROP IF EXISTS PARTITION (delivery = '{NO_SONG}')")
-    elif left < waiting.count():
-        replace_partitions(still, database, STORED_SONGPLAYS)
+    elif matched:
+        replace_partitions(waiting.join(firsts, MATCH, "left_anti"), database, STORED_SONGPLAYS, gather=False)
     return fact().select(*SONGPLAYS.schema.names)
 
 

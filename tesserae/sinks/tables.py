@@ -104,16 +104,17 @@ def load_dimension(df: DataFrame, database: str, spec: TableSpec,
     return name
 
 
-def replace_partitions(df: DataFrame, database: str, spec: TableSpec) -> str:
+def replace_partitions(df: DataFrame, database: str, spec: TableSpec, gather: bool = True) -> str:
     """Replace the partitions of a table that ``df`` holds rows for, and no others.
 
-    They are swapped in when all are written, so ``df`` may read the table itself.
+    They are swapped in when all are written, so ``df`` may read the table itself. ``gather``
+    brings the rows of a partition together first, for fewer files.
     """
     spark, mode = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
     configured = spark.conf.get(mode)
     spark.conf.set(mode, "dynamic")
     try:
-        return load_dimension(df.hint("rebalance", *spec.partition_by), database, spec)
+        return load_dimension(df.hint("rebalance", *spec.partition_by) if gather else df, database, spec)
     finally:
         spark.conf.set(mode, configured)
 
