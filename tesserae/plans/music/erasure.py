@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.plans.music.common import load_catalog, load_log, user_id
-from tesserae.plans.music.histories import TABLES, laid_out, listening_extract, session_item_table
+from tesserae.plans.music.histories import TABLES, listening_extract, session_item_table
 from tesserae.plans.music.staging import stage_events
 from tesserae.plans.music.star import songplays_all, users_from_plays
 from tesserae.plans.output import write_and_read
@@ -29,17 +29,13 @@ def cancelled_listeners(log: DataFrame) -> DataFrame:
             .where(F.col("user_id").isNotNull()).distinct())
 
 
-def _arranged(rows: DataFrame, name: str) -> DataFrame:
-    return laid_out(rows, *TABLES[name][1:]) if name in TABLES else rows
-
-
 def store_listener_tables(log: DataFrame, catalog: DataFrame, database: str) -> None:
     """Build the tables that hold listeners' activity and store them in an existing database."""
     extract = listening_extract(log)
     tables = {"staging_events": stage_events(log), "songplays": songplays_all(log, catalog), "users": users_from_plays(log),
-              **{name: build(extract) for name, (build, _, _) in TABLES.items()}}
+              **{name: build(extract) for name, build in TABLES.items()}}
     for name in LISTENER_TABLES:
-        replace_table(_arranged(tables[name], name), database, name)
+        replace_table(tables[name], database, name)
 
 
 def session_items_without(stored: DataFrame, log: DataFrame, listeners: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def erase_listeners(log: DataFrame, listeners: DataFrame, database: str) -> Data
 
     ``log`` is the log that the tables were built from. Rows without a user id stay. Each
     table is replaced once its new content is complete, so a run that broke off can simply
-    be repeated. Fails if a listener's id is still in a table afterwards.
+    be repeated. What stays keeps its order, so the query tables aren't sorted again. Fails if a listener's id is still in a table afterwards.
     """
     spark = log.sparkSession
     stored = lambda: {name: spark.table(qualified(database, name)) for name in LISTENER_TABLES}
@@ -77,7 +73,7 @@ def erase_listeners(log: DataFrame, listeners: DataFrame, database: str) -> Data
     for name, rows in stored().items():
         kept = (session_items_without(rows, log, listeners) if name == SESSION_TABLE
                 else rows.join(listeners, "user_id", "left_anti").select(*rows.columns))
-        replace_table(_arranged(kept, name), database, name)
+        replace_table(kept, database, name)
     left = [name for name, rows in stored().items()
             if name != SESSION_TABLE and not rows.join(listeners, "user_id", "left_semi").isEmpty()]
     if left:

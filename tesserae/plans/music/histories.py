@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tesserae.functions import whole_number
 from tesserae.plans.music.common import is_play, load_log
+from tesserae.plans.output import write_and_read
 from tesserae.session import scratch_path
 from tesserae.sinks.files import sink_csv_quoted
 from tesserae.sinks.tables import upsert_by_key
@@ -35,53 +36,58 @@ def strict_user_id() -> Column:
         .otherwise(parsed)
 
 
+def laid_out(df: DataFrame, key: list[str]) -> DataFrame:
+    """Ranges include the clustering key, so one very active user fills several files."""
+    return df.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
+def _last_by_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """The last write of each key, laid out by key.
+
+    That is done before the last write is chosen, so the rows are moved only once.
+    """
+    return upsert_by_key(None, laid_out(rows, key), key, order).drop(*order).sortWithinPartitions(*key)
+
+
 def session_item_table(rows: DataFrame) -> DataFrame:
     t = rows.select(F.col("sessionId").alias("session_id"),
                     F.col("itemInSession").cast("int").alias("item_in_session"),
                     "artist", "song", "length", "file_date")
-    return upsert_by_key(None, t, ["session_id", "item_in_session"], ["file_date"]).drop("file_date")
+    return _last_by_key(t, ["session_id", "item_in_session"], ["file_date"])
 
 
 def user_session_table(rows: DataFrame) -> DataFrame:
     t = rows.select(strict_user_id().alias("user_id"), F.col("sessionId").alias("session_id"),
                     F.col("itemInSession").cast("int").alias("item_in_session"), "artist", "song",
                     F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "file_date")
-    return upsert_by_key(None, t, ["user_id", "session_id", "item_in_session"], ["file_date"]).drop("file_date")
+    return _last_by_key(t, ["user_id", "session_id", "item_in_session"], ["file_date"])
 
 
 def song_listeners_table(rows: DataFrame) -> DataFrame:
     t = rows.select("song", strict_user_id().alias("user_id"), F.col("firstName").alias("first_name"),
                     F.col("lastName").alias("last_name"), "ts", "file_date")
-    return upsert_by_key(None, t, ["song", "user_id"], ["ts", "file_date"]).drop("ts", "file_date")
+    return _last_by_key(t, ["song", "user_id"], ["ts", "file_date"])
 
 
-# Query table -> how it is built, partition key, clustering key.
+# Query table -> how it is built.
 TABLES = {
-    "history_session_item": (session_item_table, ["session_id"], ["item_in_session"]),
-    "history_user_session": (user_session_table, ["user_id"], ["session_id", "item_in_session"]),
-    "history_song_listeners": (song_listeners_table, ["song"], ["user_id"]),
+    "history_session_item": session_item_table,
+    "history_user_session": user_session_table,
+    "history_song_listeners": song_listeners_table,
 }
 
 
-def laid_out(df: DataFrame, partition_key: list[str], clustering: list[str]) -> DataFrame:
-    """Ranges include the clustering key, so one very active user fills several files."""
-    return df.repartitionByRange(*partition_key, *clustering).sortWithinPartitions(*partition_key, *clustering)
-
-
-def _write_table(df: DataFrame, name: str, partition_key: list[str], clustering: list[str],
+def _write_table(df: DataFrame, name: str, partition_key: list[str] | None = None, clustering: list[str] | None = None,
                  path: str | None = None) -> DataFrame:
-    spark = df.sparkSession
-    target = path or scratch_path(spark, name)
-    laid_out(df, partition_key, clustering).write.parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+    """Store a query table and read it back; rows that aren't laid out yet come with their keys."""
+    return write_and_read(laid_out(df, [*partition_key, *(clustering or [])]) if partition_key else df, name, path=path)
 
 
 def _stored_table(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
     """A query table: the one stored at ``path`` or, without a path, built and written from the raw log."""
     if path is not None:
         return spark.read.parquet(path)
-    build, partition_key, clustering = TABLES[name]
-    return _write_table(build(listening_extract(load_log(spark, root))), name, partition_key, clustering)
+    return _write_table(TABLES[name](listening_extract(load_log(spark, root))), name)
 
 
 def history_session_item(spark: SparkSession, root: str) -> DataFrame:
@@ -140,13 +146,13 @@ def lookup_song_listeners(spark: SparkSession, root: str, title: str | None = No
 
 
 def build_listening_histories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Extract plays with an artist, write it as quoted CSV, and build the three query tables.
+    """Extract plays with an artist, write it as compressed quoted CSV, and build the three query tables.
 
     Returns the extract. A non-integer user id fails the build.
     """
     base = out or scratch_path(spark, "listening_histories")
     extract = listening_extract(load_log(spark, root))
-    sink_csv_quoted(extract.select(*EXTRACT_COLUMNS), f"{base}/extract_csv")
-    for name, (build, partition_key, clustering) in TABLES.items():
-        _write_table(build(extract), name, partition_key, clustering, f"{base}/{name}")
+    sink_csv_quoted(extract.select(*EXTRACT_COLUMNS), f"{base}/extract_csv", compression="gzip")
+    for name, build in TABLES.items():
+        _write_table(build(extract), name, path=f"{base}/{name}")
     return extract.select(*EXTRACT_COLUMNS)

@@ -33,7 +33,7 @@ def sink_parquet_partitioned(df: DataFrame, path: str, columns: Sequence[str],
     return path
 
 
-def sink_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def sink_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> str:
     """Write CSV with a header and every field quoted.
 
     Embedded quotes are doubled, values keep their white space, and every non-text
@@ -41,7 +41,7 @@ def sink_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> st
     kept small, as one with line breaks in its values can only be read by a single task.
     """
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    (text.write.mode(mode).option("maxRecordsPerFile", CSV_ROWS).option("header", True).option("quoteAll", True)
+    (text.write.mode(mode).option("compression", compression).option("maxRecordsPerFile", CSV_ROWS).option("header", True).option("quoteAll", True)
      .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8").csv(path))
     return path

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tesserae.plans.learn import churn
-from tesserae.plans.music import approx, common, histories, pipelines, staging
+from tesserae.plans.music import activity, approx, common, histories, pipelines, staging
 from tesserae.plans.tennis import model
 
 
@@ -83,3 +83,31 @@ def test_churn_features_do_not_see_cancellations(spark, data_dir):
     before = {r.user_id: r.days_since_last for r in churn.churn_features(log).collect()}
     after = {r.user_id: r.days_since_last for r in churn.churn_features(log.unionByName(late)).collect()}
     assert all(after[u] == d for u, d in before.items())
+
+
+def test_partition_folders_are_written_without_sorting(spark, data_dir):
+    common.load_log(spark, str(data_dir / "sf0.001"))
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 31
+
+
+def test_query_tables_move_their_rows_once(spark, data_dir, capsys):
+    extract = histories.listening_extract(common.load_log(spark, str(data_dir / "sf0.001")))
+    for build in (histories.session_item_table, histories.user_session_table, histories.song_listeners_table):
+        build(extract).explain()
+        assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_the_log_is_split_into_two_tables(spark, data_dir, tmp_path):
+    log = common.load_log(spark, str(data_dir / "sf0.001"))
+    kept, extra = activity.quarantine_duplicates(log.union(log.limit(5)), str(tmp_path / "split"))
+    positions = log.select("sessionId", "itemInSession").distinct().count()
+    assert kept.count() == positions and extra.count() == log.count() + 5 - positions
+    assert spark.read.parquet(str(tmp_path / "split" / "quarantined=false")).count() == positions
+
+
+def test_compressed_day_files_are_staged(spark, data_dir, tmp_path):
+    log = common.load_log(spark, str(data_dir / "sf0.001")).limit(20)
+    plain = log.drop("file_date").write.option("compression", "gzip")
+    plain.json(str(tmp_path / "in" / "2018-11-01"))
+    plain.option("header", True).option("quoteAll", True).option("escape", '"').csv(str(tmp_path / "in" / "2018-11-02"))
+    assert staging.stage_log_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 40
