@@ -69,13 +69,13 @@ def stage_activity_log(spark: SparkSession, root: str, path: str | None = None)
 
 
 def stage_log_files(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Stage the day files under a folder, JSON lines (*.json) and CSV (*.csv) alike, repeats kept.
+    """Stage the day files under a folder, JSON lines (*.json) and CSV (*.csv) alike, compressed or not, repeats kept.
 
     The load date is the last yyyy-MM-dd in the file's name or its folder's. Empty text
     becomes NULL, so a row looks the same whichever format brought it.
     """
-    rows = (stage_json_by_path(spark, folder, LOG_PATHS, LOG_FIELDS, glob="*.json", file_column="__file")
-            .unionByName(scan_csv_dir(spark, folder, LOG_FIELDS, file_column="__file")))
+    rows = (stage_json_by_path(spark, folder, LOG_PATHS, LOG_FIELDS, glob="*.json*", file_column="__file")
+            .unionByName(scan_csv_dir(spark, folder, LOG_FIELDS, glob="*.csv*", file_column="__file")))
     day = F.regexp_extract("__file", FILE_DAY, 1).try_cast("date")
     staged = empty_as_null(stage_events(rows.withColumn("file_date", day).drop("__file")))
     return _write_staged(staged, path or scratch_path(spark, "staging_events_files"))

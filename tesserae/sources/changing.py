@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 FILE_DAY = r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*(/[^/]*)?$"
 
 
-def scan_json_variant(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
+def scan_json_variant(spark: SparkSession, path: str, glob: str = "*.json*") -> DataFrame:
     """Rows (record, day) of all JSON lines under a folder; the day is in the file's name or its folder's.
 
     A line that isn't JSON gives a NULL record.

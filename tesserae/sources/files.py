@@ -35,7 +35,7 @@ def _header_orders(lines: DataFrame, names: Sequence[str]) -> dict[tuple[str, ..
     return orders
 
 
-def scan_csv_dir(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.csv",
+def scan_csv_dir(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.csv*",
                  file_column: str | None = None) -> DataFrame:
     """Every CSV file under a folder, recursively, its columns found by header name, ignoring case.
 
