@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tesserae.plans.learn import churn
 from tesserae.plans.music import activity, approx, common, histories, pipelines, staging
 from tesserae.plans.tennis import model
+from tesserae.sinks.files import sink_parquet_partitioned
 
 
 def test_refresh_replaces_every_staged_day_and_adds_no_play_twice(spark, data_dir):
@@ -111,3 +112,10 @@ def test_compressed_day_files_are_staged(spark, data_dir, tmp_path):
     plain.json(str(tmp_path / "in" / "2018-11-01"))
     plain.option("header", True).option("quoteAll", True).option("escape", '"').csv(str(tmp_path / "in" / "2018-11-02"))
     assert staging.stage_log_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 40
+
+
+def test_many_folders_are_written_by_several_tasks(spark, tmp_path):
+    sink_parquet_partitioned(spark.range(60).selectExpr("id", "id % 30 AS folder"), f"{tmp_path}/out", ["folder"], many_folders=True)
+    files = list((tmp_path / "out").glob("folder=*/*.parquet"))
+    assert len(files) == 30
+    assert len({file.name.split("-")[1] for file in files}) > 3
