@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tesserae.plans.output import write_and_read
 from tesserae.plans.tennis.model import counted_matches, load_matches, load_rankings
 from tesserae.plans.tennis.records import rankings_as_of
 
@@ -53,7 +54,8 @@ def match_features(matches: DataFrame, rankings: DataFrame) -> DataFrame:
 
 
 def outcome_predictions(matches: DataFrame, rankings: DataFrame) -> DataFrame:
-    data = match_features(matches, rankings).withColumn("label", F.col("a_won").cast("double"))
+    # Stored, as scaling, fitting and predicting each read the features.
+    data = write_and_read(match_features(matches, rankings), "match_features").withColumn("label", F.col("a_won").cast("double"))
     features = ["rank_edge", "asof_rank_edge", "points_edge", "age_gap", "height_gap", "unranked_gap"]
     train = data.where(F.col("tourney_date") < SPLIT_DATE)
     test = data.where(F.col("tourney_date") >= SPLIT_DATE)

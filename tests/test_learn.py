@@ -3,6 +3,7 @@
 import numpy as np
 
 from tesserae.plans.learn import recommend
+from tesserae.plans.learn.outcome import match_outcome_model
 
 
 def test_best_unplayed_songs_equal_brute_force(spark, monkeypatch):
@@ -21,3 +22,8 @@ def test_best_unplayed_songs_equal_brute_force(spark, monkeypatch):
         ranked = sorted((-int(f @ g), int(i)) for i, g in zip(songs, song_factors) if (u, i) not in played)
         expected |= {(int(u), i, -s, rank) for rank, (s, i) in enumerate(ranked[:3], 1)}
     assert {(r.user_id, r.item, r.score, r.rank) for r in found.collect()} == expected
+
+
+def test_match_features_are_stored_once(spark, data_dir):
+    found = match_outcome_model(spark, str(data_dir))
+    assert found.inputFiles() and all("/match_features/" in file for file in found.inputFiles())
