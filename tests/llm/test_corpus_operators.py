@@ -185,3 +185,9 @@ def test_stages_accept_odd_and_missing_documents(spark):
             out = stage(spark, frame, "")
             assert out.count() <= frame.count()
             assert name == "tokens" or out.columns == docs.columns
+
+
+def test_tokens_need_one_python_worker_for_each_task(spark):
+    docs = spark.createDataFrame([(1, "two words", "en", "web", 9)], "doc_id long, text string, lang string, source string, n_chars long")
+    plan = corpus_pipeline.tokenize(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
