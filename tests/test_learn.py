@@ -25,5 +25,5 @@ def test_best_unplayed_songs_equal_brute_force(spark, monkeypatch):
 
 
 def test_match_features_are_stored_once(spark, data_dir):
-    found = match_outcome_model(spark, str(data_dir))
+    found = match_outcome_model(spark, str(data_dir / "sf0.001"))
     assert found.inputFiles() and all("/match_features/" in file for file in found.inputFiles())
