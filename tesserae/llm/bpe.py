@@ -1,17 +1,16 @@
 """Byte-level BPE tokenisation and its exact inverse.
 
 The vocabulary is a rank file (one base64 token and its rank per line). It is read once
-on the driver and sent to the tasks as a ``tokenizers`` definition, so executors need no
-file. That library works on characters: every byte stands for one printable character,
-and decoding maps the characters back to bytes. Bytes are joined before they are read as
-UTF-8, so characters split over several tokens come back whole.
+on the driver and sent to the tasks, so executors need no file. Decoding joins the bytes
+of the tokens before they are read as UTF-8, so characters split over several tokens come
+back whole.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,13 +24,11 @@ from tesserae.sources.tables import read_table
 # Texts are encoded in pieces of about this many characters, cut where no token can cross.
 PIECE = 50_000
 RANK_FILE = "byte_bpe_50k.tiktoken"
-
-
-def byte_characters() -> list[str]:
-    """The character standing for each byte: itself if printable, else the next one from U+0100."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
+# How the vocabulary splits a text before merging: each match is encoded by itself.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Very long white space but for its last character: one match of that pattern, which takes a stack too deep to find it.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = re.compile(f"([{_SPACE}]{{1000,}})(?![^{_SPACE}])")
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -41,22 +38,6 @@ def read_ranks(path: str) -> list[bytes]:
     return sorted(ranks, key=ranks.get)
 
 
-def tokenizer_definition(tokens: list[bytes]) -> str:
-    """A ``tokenizers`` definition that merges any neighbours whose union is a token, lowest id first."""
-    names = byte_characters()
-    written = ["".join(names[b] for b in token) for token in tokens]
-    ids = {token: i for i, token in enumerate(written)}
-    merges = [(token[:k], token[k:]) for token in written for k in range(1, len(token))
-              if token[:k] in ids and token[k:] in ids]
-    split = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": True}
-    return json.dumps({
-        "version": "1.0", "truncation": None, "padding": None, "added_tokens": [], "normalizer": None,
-        "pre_tokenizer": split, "post_processor": None, "decoder": None,
-        "model": {"type": "BPE", "dropout": None, "unk_token": None, "continuing_subword_prefix": None,
-                  "end_of_word_suffix": None, "fuse_unk": False, "byte_fallback": False, "ignore_merges": False,
-                  "vocab": ids, "merges": merges}})
-
-
 def pieces(text: str, size: int = PIECE) -> Iterator[tuple[int, str]]:
     """Cut a long text before single blanks that follow a visible character; yields (start, piece)."""
     start = 0
@@ -80,24 +61,27 @@ def encode(df: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "i
     tokens. Columns of the same names are replaced.
     """
     prepare_workers(df.sparkSession, __name__)
-    definition = tokenizer_definition(tokens)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        tokenizer = Tokenizer.from_str(definition)
-        encode_all = tokenizer.encode_batch if offsets else tokenizer.encode_batch_fast
+        ranks = {t: i for i, t in enumerate(tokens)}
+        by_match, whole = (Encoding("ranks", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, "(?s:.+)"))
+        sizes = np.array([len(t) for t in tokens])
         for texts in batches:
             lengths, found, starts = [0], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
             for text_ in texts:
                 n = 0
                 for at, piece in pieces(text_.as_py() or ""):
-                    encoded = encode_all([piece], add_special_tokens=False)[0]
-                    found.append(np.array(encoded.ids, np.int32))
+                    parts = LONG_SPACE.split(piece)
+                    found.append(np.array([i for k, part in enumerate(parts) for i in (whole if k % 2 else by_match).encode_ordinary(part)],
+                                          np.int32))
                     n += len(found[-1])
                     if offsets:
-                        starts.append(np.array([a for a, _ in encoded.offsets], np.int32) + at)
+                        # A character starts at each byte that doesn't continue one.
+                        character = np.cumsum(np.frombuffer(piece.encode(), np.uint8) & 0xC0 != 0x80) - 1
+                        size = sizes[found[-1]]
+                        starts.append((at + character[np.cumsum(size) - size]).astype(np.int32))
                 lengths.append(n)
             ends = pa.array(np.cumsum(lengths), pa.int32())
             columns = [pa.ListArray.from_arrays(ends, np.concatenate(x)) for x in ([found, starts] if offsets else [found])]
@@ -114,14 +98,10 @@ def encode(df: DataFrame, tokens: list[bytes], text: str = "text", ids: str = "i
 def decode(df: DataFrame, tokens: list[bytes], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that the ids stand for, as ``binary``; null ids give null."""
     prepare_workers(df.sparkSession, __name__)
-    names = byte_characters()
-    written = ["".join(names[b] for b in token) for token in tokens]
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        byte_of = {name: byte for byte, name in enumerate(byte_characters())}
-        table = [bytes(byte_of[c] for c in token) for token in written]
         for lists in batches:
-            yield pa.array([None if x.values is None else b"".join(map(table.__getitem__, x.values.to_numpy().tolist()))
+            yield pa.array([None if x.values is None else b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist()))
                             for x in lists], pa.binary())
 
     return df.withColumn(decoded, F.arrow_udf(run, "binary", F.ArrowUDFType.SCALAR_ITER)(F.col(ids)))

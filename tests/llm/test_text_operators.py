@@ -37,6 +37,20 @@ def test_tokens_equal_the_reference_tokenizer_and_decode_exactly(odd):
         assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, row.ids)).encode()).hexdigest()
 
 
+def test_tokens_and_their_places_equal_another_tokenizer(spark, odd):
+    from tokenizers import Tokenizer
+
+    long = [" " * 300_000, "a" + "\n" * 200_000 + "b  c", "é \t" + " " * 999 + "x" + " " * 1001 + "x" + " " * 1000 + "\x1cy"]
+    odd = odd.select("text").union(spark.createDataFrame([(t,) for t in long], "text string"))
+
+    folder = os.environ["TOKENIZER_DIR"]
+    other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    other.encode_special_tokens = True
+    for row in bpe.encode(odd, bpe.read_ranks(os.path.join(folder, bpe.RANK_FILE)), offsets="starts").collect():
+        want = other.encode(row.text or "", add_special_tokens=False)
+        assert (row.ids, row.starts) == (want.ids, [start for start, _ in want.offsets])
+
+
 def test_long_texts_are_cut_only_where_no_token_crosses():
     text = "ab  cd e" * 50 + "  end"
     cut = list(bpe.pieces(text, 20))
