@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesserae.plans.music.common import load_catalog, load_log
@@ -17,19 +17,49 @@ from tesserae.plans.output import write_and_read
 PROBE_ROWS = 100_000
 
 
-def repeated_sets(df: DataFrame, sets: Iterable[frozenset[str]]) -> set[frozenset[str]]:
-    """Those column sets in which at least two rows agree; NULL agrees with NULL. One job for all sets."""
-    sets, columns = list(sets), df.columns
+def _columns(df: DataFrame, names: frozenset[str]) -> list[Column]:
+    return [F.col(f"`{c}`") for c in df.columns if c in names]
+
+
+def _hash(df: DataFrame, names: frozenset[str]) -> Column:
+    """Equal for rows that agree in these columns, and very rarely for others."""
+    columns = _columns(df, names)
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])
+
+
+def _agreeing_sets(df: DataFrame, sets: list[frozenset[str]]) -> set[frozenset[str]]:
+    """Those column sets in which at least two rows agree, by comparing the values themselves."""
     if not sets:
         return set()
     # grouping_id has a bit for each column, set where the column isn't part of the group.
-    ids = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in s): s for s in sets}
-    quoted = {c: F.col(f"`{c}`") for c in columns}
-    groups = (df.groupingSets([[quoted[c] for c in columns if c in s] for s in sets], *quoted.values())
+    ids = {sum(1 << i for i, c in enumerate(reversed(df.columns)) if c not in s): s for s in sets}
+    groups = (df.groupingSets([_columns(df, s) for s in sets], *_columns(df, frozenset(df.columns)))
               .agg(F.grouping_id().alias("__set"), F.count(F.lit(1)).alias("__rows")))
     return {ids[row["__set"]] for row in groups.where("__rows > 1").select("__set").distinct().collect()}
 
 
+def repeated_sets(df: DataFrame, sets: Iterable[frozenset[str]]) -> set[frozenset[str]]:
+    """Those column sets in which at least two rows agree; NULL agrees with NULL.
+
+    Most sets hold a row or two of each value, so grouping by the values would keep nearly
+    all of them in memory. Their hashes are grouped instead: a set without a repeated hash
+    has no repeated row. For any other set, the rows of one repeated hash are compared.
+    """
+    sets = list(sets)
+    if not sets:
+        return set()
+    hashes = df.select(F.posexplode(F.array(*[_hash(df, s) for s in sets])).alias("__set", "__hash"))
+    # Moved first: grouping within the tasks that read the table would hardly merge any.
+    found = (hashes.repartition("__set", "__hash").groupBy("__set", "__hash").agg(F.count(F.lit(1)).alias("__rows"))
+             .where("__rows > 1").groupBy("__set").agg(F.min("__hash").alias("__hash")).collect())
+    if not found:
+        return set()
+    same = reduce(lambda a, b: a | b, [_hash(df, sets[row["__set"]]) == row["__hash"] for row in found])
+    doubtful = [sets[row["__set"]] for row in found]
+    agreeing = _agreeing_sets(df.where(same), doubtful)
+    return agreeing | _agreeing_sets(df, [s for s in doubtful if s not in agreeing])
+
+
 def minimal_keys(df: DataFrame) -> list[frozenset[str]]:
     """All minimal sets of columns in which no two rows agree. ``df`` is read several times: pass written data.
 

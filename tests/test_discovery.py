@@ -13,6 +13,7 @@ from tesserae.operators.similarity import similar_texts
 from tesserae.plans.music import approx, common, restaging
 from tesserae.plans.music.sequences import song_sequences
 from tesserae.plans.music.staging import stage_changing_log_files, stage_events
+from tesserae.quality import keys
 from tesserae.quality.keys import minimal_keys
 from tesserae.quality.references import find_references
 from tesserae.schemas import STAGING_EVENTS_SPEC
@@ -155,3 +156,11 @@ def test_sequences_equal_brute_force(spark):
         found = song_sequences(log, least, share).collect()
         assert {tuple(r.songs): r.sessions for r in found} == {c: n for c, n in counts.items() if n >= max(least, share * 30)}
     assert song_sequences(log.limit(0)).count() == 0
+
+
+def test_keys_do_not_depend_on_distinct_hashes(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "x", None), (1, "y", None), (2, "x", None), (2, "y", 0.5)], "a int, b string, c double")
+    monkeypatch.setattr(keys, "_hash", lambda df, names: F.lit(7).cast("bigint"))
+    sets = [frozenset(s) for s in ("a", "b", "c", "ab", "ac", "abc")]
+    assert keys.repeated_sets(rows, sets) == {frozenset(s) for s in ("a", "b", "c", "ac")}
+    assert keys.minimal_keys(rows) == [frozenset("ab")]
